@@ -41,12 +41,13 @@ def mean_rating(rating_sum: Column, n_ratings: Column) -> Column:
     return round2(rating_sum.cast("double") / n_ratings.cast("double"))
 
 
-def book_rating_stats(ratings: DataFrame) -> DataFrame:
+def book_rating_stats(ratings: DataFrame, keep_sum: bool = False) -> DataFrame:
     """Rounded mean rating and rating count for every rated item_id."""
     totals = rating_totals(ratings)
+    extra = ["rating_sum"] if keep_sum else []
     return totals.select("item_id",
                          mean_rating(F.col("rating_sum"), F.col("n_ratings")).alias("avg_rating"),
-                         "n_ratings")
+                         "n_ratings", *extra)
 
 
 def latest_by(df: DataFrame, key: str, order: Column | str, fields: list[str]) -> DataFrame:
@@ -74,6 +75,7 @@ def shape_catalog(stats: DataFrame, current_meta: DataFrame) -> DataFrame:
     """Join per-book statistics to current metadata and give the six catalog columns."""
     usable = current_meta.where(usable_meta_condition()).select("item_id", "title", "authors", "year")
     joined = stats.join(usable, "item_id", "inner")
+    extra = ["rating_sum"] if "rating_sum" in stats.columns else []
     return joined.select(
         "item_id",
         "avg_rating",
@@ -81,6 +83,7 @@ def shape_catalog(stats: DataFrame, current_meta: DataFrame) -> DataFrame:
         "title",
         F.lower("authors").alias("authors"),
         integer_part_of_year(F.col("year")).alias("year"),
+        *extra,
     )
 
 
@@ -93,6 +96,12 @@ def build_catalog(ratings: DataFrame, meta: DataFrame) -> DataFrame:
     return shape_catalog(book_rating_stats(ratings), latest_meta(meta)).select(*CATALOG_COLUMNS)
 
 
+def build_catalog_with_sums(ratings: DataFrame, meta: DataFrame) -> DataFrame:
+    """The catalog plus each book's rating_sum, for pooled means over groups of books."""
+    stats = book_rating_stats(ratings, keep_sum=True)
+    return shape_catalog(stats, latest_meta(meta)).select(*CATALOG_COLUMNS, "rating_sum")
+
+
 def catalog_from_totals(totals: DataFrame, current_meta: DataFrame) -> DataFrame:
     """Catalog from running (item_id, rating_sum, n_ratings) totals and current metadata."""
     stats = totals.select("item_id",
