@@ -168,7 +168,7 @@ WITH stats AS (
 )
 """
 
-BOOK_CATALOG_SQL = CATALOG_CTE_SQL + "SELECT * FROM catalog"
+BUILD_BOOK_CATALOG_SQL = CATALOG_CTE_SQL + "SELECT * FROM catalog"
 
 RATING_TOTALS_SQL = """
 SELECT item_id, CAST(sum(rating) AS BIGINT) AS rating_sum, count(rating) AS n_ratings
