@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import search as srch
 from shelfwise.schemas import CATALOG, CATALOG_COLUMNS
-from shelfwise.session import fresh_dir
+from shelfwise.session import fresh_dir, shared_dir
 from shelfwise.sources import tables
 
 EXAMPLE_YEAR = "2004"
@@ -30,12 +30,23 @@ def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_catalog(catalog: DataFrame, path: str) -> DataFrame:
-    """Write the catalog as a Parquet table partitioned by year and return it read back."""
-    catalog.write.mode("overwrite").partitionBy("year").parquet(path)
+    """Write the catalog as a Parquet table partitioned by year and return it read back.
+
+    Rows are rebalanced by year first, so each year folder gets few files; AQE splits a
+    year holding a large share of the books over several tasks.
+    """
+    catalog.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     spark = catalog.sparkSession
     return spark.read.schema(CATALOG).parquet(path).select(*CATALOG_COLUMNS)
 
 
+def stored_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog computed once and checkpointed to the shared folder, for jobs that read
+    it several times (one row per book, much smaller than the ratings behind it)."""
+    shared_dir(spark)
+    return catalog_of(spark, tables_dir).checkpoint(eager=True)
+
+
 def build_book_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the catalog and store it as a table partitioned by year.
 
