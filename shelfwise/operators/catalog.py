@@ -60,10 +60,18 @@ def latest_by(df: DataFrame, key: str, order: Column | str, fields: list[str]) -
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_last.{f}").alias(f) for f in fields])
 
 
-def latest_meta(meta: DataFrame, order_col: str = "line_no") -> DataFrame:
-    """Current metadata record per book: the line with the largest `order_col` wins."""
-    fields = [f for f in META_FIELDS if f in meta.columns] + [order_col]
-    return latest_by(meta, "item_id", order_col, fields)
+CATALOG_META_FIELDS = ["title", "authors", "year"]
+
+
+def latest_meta(meta: DataFrame, order_col: str = "line_no", fields: list[str] | None = None) -> DataFrame:
+    """Current metadata record per book: the line with the largest `order_col` wins.
+
+    `fields` limits the record to the columns a job needs; the scan then reads only those
+    (the record is packed into a struct, which column pruning cannot look inside).
+    """
+    wanted = META_FIELDS if fields is None else fields
+    picked = [f for f in wanted if f in meta.columns] + [order_col]
+    return latest_by(meta, "item_id", order_col, picked)
 
 
 def usable_meta_condition() -> Column:
@@ -93,13 +101,15 @@ def build_catalog(ratings: DataFrame, meta: DataFrame) -> DataFrame:
     Null ratings, rated ids without a metadata line (including quoted ids, which match no
     book) and books whose current line lacks authors or a numeric year are left out.
     """
-    return shape_catalog(book_rating_stats(ratings), latest_meta(meta)).select(*CATALOG_COLUMNS)
+    current = latest_meta(meta, fields=CATALOG_META_FIELDS)
+    return shape_catalog(book_rating_stats(ratings), current).select(*CATALOG_COLUMNS)
 
 
 def build_catalog_with_sums(ratings: DataFrame, meta: DataFrame) -> DataFrame:
     """The catalog plus each book's rating_sum, for pooled means over groups of books."""
     stats = book_rating_stats(ratings, keep_sum=True)
-    return shape_catalog(stats, latest_meta(meta)).select(*CATALOG_COLUMNS, "rating_sum")
+    current = latest_meta(meta, fields=CATALOG_META_FIELDS)
+    return shape_catalog(stats, current).select(*CATALOG_COLUMNS, "rating_sum")
 
 
 def catalog_from_totals(totals: DataFrame, current_meta: DataFrame) -> DataFrame:
