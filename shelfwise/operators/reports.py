@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.timeparts import utc_date
 from shelfwise.operators.catalog import mean_rating
 from shelfwise.schemas import CATALOG_COLUMNS
 
@@ -59,7 +60,7 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 def late_ratings_report(ratings: DataFrame, late_after_seconds: int = 24 * 3600) -> DataFrame:
     """Per UTC load date: rows loaded, rows over a day late, and the longest delay."""
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("rated_at")
-    return (ratings.select(F.to_date("loaded_at").alias("load_date"), delay_us.alias("_d"))
+    return (ratings.select(utc_date(F.col("loaded_at")).alias("load_date"), delay_us.alias("_d"))
             .groupBy("load_date")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.when(F.col("_d") > F.lit(late_after_seconds * 1_000_000), 1)).alias("n_late"),
