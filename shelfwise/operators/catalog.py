@@ -118,3 +118,13 @@ def catalog_from_totals(totals: DataFrame, current_meta: DataFrame) -> DataFrame
                           mean_rating(F.col("rating_sum"), F.col("n_ratings")).alias("avg_rating"),
                           "n_ratings")
     return shape_catalog(stats, current_meta).select(*CATALOG_COLUMNS)
+
+
+def catalog_from_files(spark, ratings_path: str, metadata_path: str) -> DataFrame:
+    """The catalog straight from rating and metadata JSON Lines files."""
+    from shelfwise.sources.jsonlines import read_metadata, read_ratings
+
+    ratings = read_ratings(spark, ratings_path).rows
+    meta = read_metadata(spark, metadata_path).rows
+    current = latest_meta(meta, order_col="position", fields=CATALOG_META_FIELDS)
+    return shape_catalog(book_rating_stats(ratings), current).select(*CATALOG_COLUMNS)
