@@ -1,7 +1,7 @@
 """Catalog jobs: build the catalog, its statistics, and the service's fixed searches.
 
-The search values (year 2004, author text John, bounds 3.6 and 4.3, and 3.5 to 4.3 for
-the range lookup) are the example requests of the search service's documentation.
+The fixed searches use the service's most frequent parameters: year 2004, author text
+John, bounds 3.6 and 4.3 (and 3.5 to 4.3, or 4.3 alone, for the rating lookups).
 """
 
 from __future__ import annotations
