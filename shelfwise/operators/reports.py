@@ -65,3 +65,35 @@ def late_ratings_report(ratings: DataFrame, late_after_seconds: int = 24 * 3600)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.when(F.col("_d") > F.lit(late_after_seconds * 1_000_000), 1)).alias("n_late"),
                  F.max(F.floor(F.col("_d") / F.lit(1_000_000))).cast("bigint").alias("max_delay_seconds")))
+
+
+def user_activity_summary(ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows, distinct books rated, mean rating given, first and last rating.
+
+    Null ratings count as rows but not in the mean. The distinct count is exact: rows are
+    first reduced to (user, book) pairs, each aggregation with a map-side partial step.
+    """
+    rated = ratings.where(F.col("user_id").isNotNull())
+    per_pair = rated.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("rating").alias("_rated"),
+        F.sum(F.col("rating").cast("bigint")).alias("_sum"),
+        F.min("rated_at").alias("_first"), F.max("rated_at").alias("_last"))
+    agg = per_pair.groupBy("user_id").agg(
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_books"),
+        F.sum("_rated").alias("_rated"), F.sum("_sum").alias("_sum"),
+        F.min("_first").alias("first_rated_at"), F.max("_last").alias("last_rated_at"))
+    return agg.select("user_id", "n_rows", "n_books",
+                      F.when(F.col("_rated") > 0, mean_rating(F.col("_sum"), F.col("_rated"))).alias("avg_given"),
+                      "first_rated_at", "last_rated_at")
+
+
+def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Per UTC month of rating time: rows, rated rows, books, raters and the mean rating."""
+    month = F.trunc(utc_date(F.col("rated_at")), "month").alias("month")
+    agg = ratings.groupBy(month).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"),
+        F.approx_count_distinct("item_id", 0.01).alias("n_books_est"),
+        F.approx_count_distinct("user_id", 0.01).alias("n_raters_est"),
+        F.sum(F.col("rating").cast("bigint")).alias("_sum"))
+    return agg.select("month", "n_rows", "n_rated", "n_books_est", "n_raters_est",
+                      mean_rating(F.col("_sum"), F.col("n_rated")).alias("avg_rating"))

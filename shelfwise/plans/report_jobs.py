@@ -168,3 +168,19 @@ WHERE (year IS NULL OR NOT regexp_full_match(year, '[+-]?[0-9]+(\.[0-9]+)?'))
   AND item_id IN (SELECT item_id FROM rated)"""
 
 EXPORT_SEARCH_RESULTS_JSON_SQL = catalog_jobs.SEARCH_YEAR_AUTHOR_MIN_SQL
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.user_activity_summary(tables.book_ratings(spark, tables_dir))
+
+
+def monthly_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_rating_activity(tables.book_ratings(spark, tables_dir))
+
+
+USER_ACTIVITY_SUMMARY_SQL = """
+SELECT user_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_books,
+       CASE WHEN count(rating) > 0
+            THEN CAST(printf('%.2f', sum(rating) / count(rating)) AS DOUBLE) END AS avg_given,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM book_ratings WHERE user_id IS NOT NULL GROUP BY user_id"""
