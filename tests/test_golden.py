@@ -152,12 +152,16 @@ def test_request_outcomes(golden, request_log):
     assert got == {rid: (status, len(items)) for rid, _, _, _, _, status, items in REQUESTS}
 
 
-def test_search_many(golden, request_log):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_search_many(golden, request_log, broadcast_rows):
     _, _, catalog = golden
+    rows = req.search_many(request_log, catalog, broadcast_rows=broadcast_rows).collect()
     got = {}
-    for r in req.search_many(request_log, catalog).collect():
+    for r in rows:
         got.setdefault(r.request_id, []).append(r.item_id)
     assert got == {rid: items for rid, *_, items in REQUESTS if items}
+    keys = [(r.request_id, -r.avg_rating, r.item_id) for r in rows]
+    assert keys == sorted(keys)
 
 
 def test_search_many_equals_single_searches(golden, request_log):
