@@ -56,18 +56,22 @@ def build_book_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum and count of non-null ratings per book id, before any metadata join."""
     return cat.rating_totals(tables.book_ratings(spark, tables_dir))
 
 
 def book_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded mean rating and rating count for every rated book id."""
     return cat.book_rating_stats(tables.book_ratings(spark, tables_dir))
 
 
 def latest_book_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current metadata line of every book (largest line_no), unchanged."""
     return cat.latest_meta(tables.book_meta(spark, tables_dir))
 
 
 def list_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stored author strings of the catalog."""
     return srch.distinct_authors(catalog_of(spark, tables_dir))
 
 
@@ -76,31 +80,38 @@ def _search(spark, tables_dir, **criteria) -> DataFrame:
 
 
 def books_by_rating_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog books with a rounded mean of at least 4.3, best first."""
     return srch.books_by_rating(catalog_of(spark, tables_dir), rating_min=LOOKUP_MIN)
 
 
 def books_by_rating_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog books with a rounded mean of at most 4.3, best first."""
     return srch.books_by_rating(catalog_of(spark, tables_dir), rating_max=LOOKUP_MAX)
 
 
 def books_by_rating_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog books with a rounded mean from 3.5 to 4.3, best first."""
     lo, hi = LOOKUP_RANGE
     return srch.books_by_rating(catalog_of(spark, tables_dir), rating_min=lo, rating_max=hi)
 
 
 def books_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog books whose authors contain 'john', best first."""
     return srch.books_by_author(catalog_of(spark, tables_dir), EXAMPLE_AUTHOR)
 
 
 def books_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog books published in 2004, best first."""
     return srch.books_by_year(catalog_of(spark, tables_dir), EXAMPLE_YEAR)
 
 
 def search_year(spark, tables_dir):
+    """Search: year 2004."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR)
 
 
 def search_year_author(spark, tables_dir):
+    """Search: year 2004 and author text John."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, author=EXAMPLE_AUTHOR)
 
 
@@ -110,51 +121,63 @@ def search_year_author_min(spark, tables_dir):
 
 
 def search_year_author_range(spark, tables_dir):
+    """Search: year 2004, author text John, mean from 3.6 to 4.3."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, author=EXAMPLE_AUTHOR,
                    rating_min=EXAMPLE_MIN, rating_max=EXAMPLE_MAX)
 
 
 def search_author(spark, tables_dir):
+    """Search: author text John."""
     return _search(spark, tables_dir, author=EXAMPLE_AUTHOR)
 
 
 def search_author_min(spark, tables_dir):
+    """Search: author text John, mean at least 3.6."""
     return _search(spark, tables_dir, author=EXAMPLE_AUTHOR, rating_min=EXAMPLE_MIN)
 
 
 def search_author_range(spark, tables_dir):
+    """Search: author text John, mean from 3.6 to 4.3."""
     return _search(spark, tables_dir, author=EXAMPLE_AUTHOR, rating_min=EXAMPLE_MIN, rating_max=EXAMPLE_MAX)
 
 
 def search_author_max(spark, tables_dir):
+    """Search: author text John, mean at most 4.3."""
     return _search(spark, tables_dir, author=EXAMPLE_AUTHOR, rating_max=EXAMPLE_MAX)
 
 
 def search_max(spark, tables_dir):
+    """Search: mean at most 4.3."""
     return _search(spark, tables_dir, rating_max=EXAMPLE_MAX)
 
 
 def search_min(spark, tables_dir):
+    """Search: mean at least 3.6."""
     return _search(spark, tables_dir, rating_min=EXAMPLE_MIN)
 
 
 def search_year_min(spark, tables_dir):
+    """Search: year 2004, mean at least 3.6."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, rating_min=EXAMPLE_MIN)
 
 
 def search_year_max(spark, tables_dir):
+    """Search: year 2004, mean at most 4.3."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, rating_max=EXAMPLE_MAX)
 
 
 def search_range(spark, tables_dir):
+    """Search: mean from 3.6 to 4.3."""
     return _search(spark, tables_dir, rating_min=EXAMPLE_MIN, rating_max=EXAMPLE_MAX)
 
 
 def search_year_author_max(spark, tables_dir):
+    """Search: year 2004, author text John, mean at most 4.3."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, author=EXAMPLE_AUTHOR, rating_max=EXAMPLE_MAX)
 
 
 def search_year_range(spark, tables_dir):
+    """Search: year 2004, mean from 3.6 to 4.3."""
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, rating_min=EXAMPLE_MIN, rating_max=EXAMPLE_MAX)
 
 

@@ -23,46 +23,57 @@ def _with_sums(spark, tables_dir):
 
 
 def top_rated_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 best-rated catalog books, ranked."""
     return reports.top_rated_books(catalog_of(spark, tables_dir))
 
 
 def most_rated_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most-rated catalog books, ranked."""
     return reports.most_rated_books(catalog_of(spark, tables_dir))
 
 
 def top_books_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated catalog books of every year, ranked within the year."""
     return reports.top_books_per_year(catalog_of(spark, tables_dir))
 
 
 def author_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author string: books, ratings and pooled mean rating."""
     return reports.pooled_summary(_with_sums(spark, tables_dir), "authors")
 
 
 def year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication year: books, ratings and pooled mean rating."""
     return reports.pooled_summary(_with_sums(spark, tables_dir), "year")
 
 
 def rating_histogram_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (book id, rating value)."""
     return reports.rating_histogram(tables.book_ratings(spark, tables_dir))
 
 
 def late_ratings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC load day: rows, rows over a day late, and the longest delay."""
     return reports.late_ratings_report(tables.book_ratings(spark, tables_dir))
 
 
 def duplicate_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows stored more than once, with their number of copies."""
     return quality.duplicate_rating_rows(tables.book_ratings(spark, tables_dir))
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated book ids without any metadata line, with their rating count."""
     return quality.orphan_ratings(tables.book_ratings(spark, tables_dir), tables.book_meta(spark, tables_dir))
 
 
 def books_without_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Described books nobody rated, with their current metadata."""
     return quality.books_without_ratings(tables.book_ratings(spark, tables_dir), tables.book_meta(spark, tables_dir))
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows and rated books' metadata the catalog drops, with the reason."""
     return quality.rejected_rows(tables.book_ratings(spark, tables_dir), tables.book_meta(spark, tables_dir))
 
 
@@ -171,10 +182,12 @@ EXPORT_SEARCH_RESULTS_JSON_SQL = catalog_jobs.SEARCH_YEAR_AUTHOR_MIN_SQL
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: rows, distinct books, mean rating given, first and last rating."""
     return reports.user_activity_summary(tables.book_ratings(spark, tables_dir))
 
 
 def monthly_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: rows, rated rows, estimated books and raters, mean rating."""
     return reports.monthly_rating_activity(tables.book_ratings(spark, tables_dir))
 
 
