@@ -7,7 +7,6 @@ John, bounds 3.6 and 4.3 (and 3.5 to 4.3, or 4.3 alone, for the rating lookups).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import search as srch

@@ -42,10 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     absent and Spark runs in local mode (a single machine, as in tests) is a fresh
     temporary folder taken and registered as the checkpoint folder.
     """
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
