@@ -9,7 +9,8 @@ from shelfwise.operators import requests as req
 from shelfwise.operators import search as srch
 from shelfwise.schemas import BOOK_META, BOOK_RATINGS, SEARCH_REQUESTS
 
-# Metadata lines in file order (line_no is the position); book 2 is re-described later.
+# Books made up for the test. Metadata lines in file order (line_no is the position);
+# book 2 is re-described later.
 META = [
     ("2", "Draft", "Nobody", "1990"),
     ("1", "Salt Roads", "John Vale", "2004"),
@@ -107,7 +108,7 @@ def test_single_search_refusals(golden, criteria, status):
     assert err.value.status == status
 
 
-# Request log mirroring the searches above; a dash in the comments means "not given".
+# Requests made up for the test, mirroring the searches above; None means "not given".
 REQUESTS = [
     (1, None, None, "4.3", None, "ok", ["5", "6", "1", "7", "8"]),
     (2, None, None, None, "4.3", "ok", ["7", "8", "2", "3", "4"]),
