@@ -12,7 +12,7 @@ _LOCAL_SHARED: dict[int, str] = {}
 
 
 def get_session(app_name: str = "shelfwise", master: str | None = None,
-                shuffle_partitions: int | None = None) -> SparkSession:
+                shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume: UTC, AQE on, no web UI.
 
     On a cluster pass no master and let spark-submit decide; the shuffle partition count
@@ -30,6 +30,9 @@ def get_session(app_name: str = "shelfwise", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode).
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
