@@ -62,3 +62,40 @@ def test_catalog_from_files_and_json_round_trip(spark, scratch, data_root):
     first = open([os.path.join(f"{scratch}/out", f) for f in sorted(os.listdir(f"{scratch}/out"))
                   if f.endswith(".json")][0], encoding="utf-8").readline()
     assert set(json.loads(first)) == set(CATALOG_COLUMNS)
+
+
+def test_dirty_lines_are_reported_and_dropped(spark, scratch):
+    from shelfwise.operators import quality
+    # Files made up for the test: clean lines, then one dirty line of each kind.
+    meta_lines = [
+        '{"item_id": 1, "title": "Salt Roads", "authors": "John Vale", "year": 2004}',
+        '{"item_id": 9, "title": "Unread", "authors": "Ghost Writer", "year": ""}',
+        '{"item_id": 2, "title": "Low Tide", "authors": "Ana Johnson", "year": "2004"}',
+        '{"item_id": 1,',
+        '{"item_id": 1, "title": "T", "authors": null, "year": 2004}',
+    ]
+    rating_lines = [
+        '{"item_id": 1, "user_id": 10, "rating": 5}',
+        '{"item_id": 2, "user_id": 10, "rating": 4}',
+        'broken',
+        '{"item_id": 1, "user_id": 9}',
+        '{"item_id": 1, "user_id": 9, "rating": 4.0}',
+        '{"item_id": 1, "user_id": 9, "rating": "4"}',
+        '{"item_id": 99, "user_id": 9, "rating": 4}',
+        '{"item_id": 9, "user_id": 9, "rating": 4}',
+    ]
+    write_lines(f"{scratch}/meta", "m.jsonl", meta_lines)
+    write_lines(f"{scratch}/ratings", "r.jsonl", rating_lines)
+    ratings = read_ratings(spark, f"{scratch}/ratings")
+    meta = read_metadata(spark, f"{scratch}/meta")
+    assert sorted(r.reason for r in ratings.rejected.collect()) == [
+        "not_json_object", "rating_invalid", "rating_invalid", "rating_invalid"]
+    assert [r.line for r in meta.rejected.collect()] == ['{"item_id": 1,']
+    catalog = cat.catalog_from_files(spark, f"{scratch}/ratings", f"{scratch}/meta")
+    assert [r.item_id for r in catalog.collect()] == ["2"]     # book 1's last line has no authors
+    current = cat.latest_meta(meta.rows, order_col="position")
+    orphans = [r.item_id for r in quality.orphan_ratings(ratings.rows, current).collect()]
+    assert orphans == ["99"]
+    rejected = {(r.item_id, r.reason) for r in quality.rejected_rows(
+        ratings.rows, meta.rows.withColumnRenamed("position", "line_no")).collect()}
+    assert rejected == {("1", "authors_missing"), ("9", "year_unusable")}
