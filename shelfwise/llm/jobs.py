@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import packing, rank_tokens, token_table
+from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.piece_tokens import tokenizer_file
+from shelfwise.llm.repeated_spans import repeated_spans, without_repeats
 from shelfwise.session import fresh_dir
 from shelfwise.sources.tables import read_table
 
@@ -26,3 +28,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in training sequences of at most 2048 tokens, as few as possible."""
     pieces = packing.document_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
     return packing.pack_pieces(pieces, capacity=2048)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every document the smallest doc_id among its near copies."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "group_id")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 20 words or more that stands earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    return without_repeats(docs, repeated_spans(docs)).select("doc_id", "n_words", "n_removed", "kept_sha256")
