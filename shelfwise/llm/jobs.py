@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import packing, rank_tokens, token_table
+from shelfwise.llm import languages, packing, rank_tokens, token_table
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.piece_tokens import tokenizer_file
+from shelfwise.llm.quantised_search import nearest_by_product
 from shelfwise.llm.repeated_spans import repeated_spans, without_repeats
+from shelfwise.llm.threshold_search import top_by_threshold
 from shelfwise.session import fresh_dir
 from shelfwise.sources.tables import read_table
 
@@ -40,3 +43,21 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Remove every passage of 20 words or more that stands earlier in the corpus."""
     docs = read_table(spark, tables_dir, "documents")
     return without_repeats(docs, repeated_spans(docs)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def top_integer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 largest integer inner products for every 50th vector, exactly."""
+    return top_by_threshold(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every 20th vector."""
+    return nearest_by_product(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with profiles learned from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = languages.held_out("doc_id")
+    predicted = languages.identify_languages(docs, languages.fit_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
