@@ -25,3 +25,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: i
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; a null text is empty."""
     return pc.fill_null(batch.column(column), "").to_pylist()
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str, most: int = 1 << 16) -> Iterator[pa.Table]:
+    """Tables of about `most` rows, from batches sorted by `column`, that never part equal values."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows < most:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        values = table[column].to_numpy()
+        if cut := int(np.searchsorted(values, values[-1])):
+            yield table.slice(0, cut)
+        held = table.slice(cut).to_batches()
+        rows = table.num_rows - cut
+    if rows:
+        yield pa.Table.from_batches(held).combine_chunks()

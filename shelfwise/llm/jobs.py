@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import languages, packing, rank_tokens, token_table
+from shelfwise.llm import languages, main_text, packing, pitman_yor, rank_tokens, token_table
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.piece_tokens import tokenizer_file
 from shelfwise.llm.quantised_search import nearest_by_product
@@ -61,3 +61,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = languages.held_out("doc_id")
     predicted = languages.identify_languages(docs, languages.fit_profiles(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_content_model(pages))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model learned from nine tenths of them."""
+    held_out = pitman_yor.held_out("doc_id")
+    scores = pitman_yor.score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

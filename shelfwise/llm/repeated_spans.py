@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import text_slices, texts
+from shelfwise.llm.batches import text_slices, texts, whole_groups
 from shelfwise.llm.word_hashes import WordRuns, mix
 
 #: A word: no blank and none of the control characters from tab to carriage return.
@@ -60,26 +60,9 @@ def _edges(batches, window: int, anchor: int):
         ], names=["anchor", "doc_id", "version", "begin", "edges"])
 
 
-def _whole_anchors(batches, most: int = 1 << 16):
-    """Tables of at least `most` rows, if there are as many, that end where an anchor ends."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) < most:
-            continue
-        table = pa.Table.from_batches(held).combine_chunks()
-        anchors = table["anchor"].to_numpy()
-        cut = int(np.searchsorted(anchors, anchors[-1]))
-        if cut:
-            yield table.slice(0, cut)
-        held = table.slice(cut).to_batches()
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _paths(batches, window: int):
     """Repeated windows with their first places, neighbours joined into paths."""
-    for table in _whole_anchors(batches):
+    for table in whole_groups(batches, "anchor"):
         anchors = table["anchor"].to_numpy()
         again = np.zeros(len(anchors), bool)
         again[1:] = anchors[1:] == anchors[:-1]

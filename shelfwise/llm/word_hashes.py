@@ -53,15 +53,21 @@ class _Powers:
 
 
 class WordRuns:
-    """The words of several texts, numbered through; `first[i]` is the first word of text i."""
+    """The words of several texts, numbered through; `first[i]` is the first word of text i.
 
-    def __init__(self, texts: list[str]):
+    With `fold`, capital letters A to Z count as small ones.
+    """
+
+    def __init__(self, texts: list[str], fold: bool = False):
         raw = [text.encode() for text in texts]
         data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
+        if fold:
+            data = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
         inside = ~_separators()[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         kept = data[inside].astype(np.int64) + 256 * begins[inside]
+        self.letters = kept & 255
         self.starts = np.append(np.flatnonzero(kept >= 256), len(kept))
         text_ends = np.cumsum([len(r) + 1 for r in raw])
         words_before = np.cumsum(begins)
