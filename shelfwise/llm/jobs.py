@@ -9,7 +9,7 @@ from shelfwise.llm import languages, main_text, packing, pitman_yor, rank_tokens
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.piece_tokens import tokenizer_file
 from shelfwise.llm.quantised_search import nearest_by_product
-from shelfwise.llm.repeated_spans import repeated_spans, without_repeats
+from shelfwise.llm.repeated_spans import removal_summaries, repeated_spans
 from shelfwise.llm.threshold_search import top_by_threshold
 from shelfwise.session import fresh_dir
 from shelfwise.sources.tables import read_table
@@ -42,7 +42,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every passage of 20 words or more that stands earlier in the corpus."""
     docs = read_table(spark, tables_dir, "documents")
-    return without_repeats(docs, repeated_spans(docs)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return removal_summaries(docs, repeated_spans(docs))
 
 
 def top_integer_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,15 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], size: in
 def held_out(doc_id: str) -> Column:
     """Whether a document is kept from training: a fixed quarter, by the crc32 of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def _keep(batches, profiles: dict, size: int, least: float):
+    known = Profiles(profiles, size)
+    for batch in text_slices(batches):
+        found = map(known.nearest, texts(batch))
+        yield batch.filter(pa.array([name != UNKNOWN and score >= least for name, score in found], pa.bool_()))
+
+
+def documents_in_known_languages(docs: DataFrame, profiles: dict[str, list[int]], size: int = 400, least: float = 0.1) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, whose text is at least that close to a learned language."""
+    return docs.mapInArrow(partial(_keep, profiles=profiles, size=size, least=least), docs.schema)

@@ -118,35 +118,54 @@ def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8) -> DataFr
         F.min("source_begin").alias("source_begin")).drop("path")
 
 
-def _cut(batches):
+def _cut(text: str, spans: list | None) -> tuple[int, int, str, str]:
+    """Words, words removed, kept words joined by one blank, and the text to go on with."""
+    words = WORD.findall(text)
+    if not spans:
+        return len(words), 0, " ".join(words), text
+    stays = np.ones(len(words), bool)
+    for span in spans:
+        stays[span["begin"]:span["end"]] = False
+    kept = " ".join([word for word, stay in zip(words, stays.tolist()) if stay])
+    return len(words), int(len(words) - stays.sum()), kept, kept
+
+
+def _summaries(batches):
     for batch in text_slices(batches):
-        rows = []
-        for text, spans in zip(texts(batch), batch.column("spans").to_pylist()):
-            words = WORD.findall(text)
-            if not spans:
-                rows.append((len(words), 0, text, hashlib.sha256(" ".join(words).encode()).hexdigest()))
-                continue
-            stays = np.ones(len(words), bool)
-            for span in spans:
-                stays[span["begin"]:span["end"]] = False
-            kept = " ".join([word for word, stay in zip(words, stays.tolist()) if stay])
-            rows.append((len(words), int(len(words) - stays.sum()), kept, hashlib.sha256(kept.encode()).hexdigest()))
-        n_words, n_removed, kept, digest = zip(*rows)
-        names = [name for name in batch.schema.names if name not in ("text", "spans")]
+        cut = [_cut(text, spans) for text, spans in zip(texts(batch), batch.column("_spans").to_pylist())]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(name) for name in names), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-             pa.array(kept, pa.string()), pa.array(digest, pa.string())],
-            names=[*names, "n_words", "n_removed", "kept_text", "kept_sha256"])
+            [batch.column("doc_id"), pa.array([c[0] for c in cut], pa.int64()), pa.array([c[1] for c in cut], pa.int64()),
+             pa.array([hashlib.sha256(c[2].encode()).hexdigest() for c in cut], pa.string())],
+            names=["doc_id", "n_words", "n_removed", "kept_sha256"])
+
+
+def _rewritten(batches):
+    for batch in text_slices(batches):
+        cut = [_cut(text, spans) for text, spans in zip(texts(batch), batch.column("_spans").to_pylist())]
+        left = pa.array([not n_removed or n_removed < n_words for n_words, n_removed, _, _ in cut], pa.bool_())
+        columns = {name: batch.column(name) for name in batch.schema.names if name not in ("_spans", "_version")}
+        columns["text"] = pa.array([text for *_, text in cut], pa.string())
+        if "n_chars" in columns:
+            columns["n_chars"] = pa.array([len(text) for *_, text in cut], columns["n_chars"].type)
+        yield pa.RecordBatch.from_pydict(columns).filter(left)
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    spans = spans.groupBy("doc_id", F.col("version").alias("_version")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    version = (F.crc32(F.coalesce("text", F.lit("")).cast("binary")) - (1 << 31)).cast("int")
+    return docs.withColumn("_version", version).join(spans, ["doc_id", "_version"], "left").select(*docs.columns, "_spans")
+
+
+def removal_summaries(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per row: doc_id, n_words, n_removed and kept_sha256, the digest of the kept words joined by one blank."""
+    return _with_spans(docs.select("doc_id", "text"), spans).mapInArrow(
+        _summaries, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per row of `docs`: doc_id, version, n_words, n_removed, kept_text and kept_sha256.
+    """`docs` without the words in `spans`, and without documents of which nothing is left.
 
-    `kept_text` is the text itself where nothing is removed, else the kept words joined by
-    one blank; the digest is always that of the joined words.
+    Where words go, the others are joined by one blank; other texts stay as they are (null
+    becomes empty). A column `n_chars` follows the text; all others are unchanged.
     """
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("version", (F.crc32(F.col("text").cast("binary")) - (1 << 31)).cast("int"))
-    return rows.join(spans, ["doc_id", "version"], "left").mapInArrow(
-        _cut, "doc_id long, version int, n_words long, n_removed long, kept_text string, kept_sha256 string")
+    return _with_spans(docs, spans).mapInArrow(_rewritten, docs.schema)
