@@ -38,8 +38,12 @@ def typed_fields(line: Column) -> Column:
 
 
 def is_json_object(line: Column, text: Column) -> Column:
-    """The line is one JSON object (nothing but white space after its closing brace)."""
-    return (text.isNotNull() & text[_CORRUPT].isNull()
+    """The line is one JSON object, with nothing but white space after its closing brace.
+
+    The parser stops after the first object, so the line is also read as an array's only element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return (text.isNotNull() & text[_CORRUPT].isNull() & F.coalesce(alone, F.lit(False))
             & F.regexp_replace(line, rf"{PY_SPACE}+$", "").endswith("}"))
 
 
@@ -88,7 +92,7 @@ def meta_line(line: Column) -> Column:
                     .otherwise(False).alias("blank"))
 
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def positional_rating_line(line: Column) -> Column:

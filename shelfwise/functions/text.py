@@ -15,7 +15,7 @@ PY_SPACE = (r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}"
             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
 # A plain decimal number: optional sign, digits, optional fraction ('2004', '2004.0', '-3.5').
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # An optionally signed run of ASCII digits with optional surrounding white space.
 SIGNED_INTEGER = rf"^{PY_SPACE}*[+-]?[0-9]+{PY_SPACE}*$"

@@ -13,15 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import shared_dir
+
 
 def rank_within_key(df: DataFrame, key: str, order: str, rank_col: str = "rank",
                     size_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row within its key, in ascending `order`.
 
     `order` must be unique within a key. With `size_col`, also add the key's row count.
+    The partitioned rows are checkpointed, as the numbering and the pieces' sizes must see
+    the same pieces: planned twice, the ranges could differ.
     """
+    shared_dir(df.sparkSession)  # names the checkpoint folder
     pieces = (df.repartitionByRange(key, order)
-              .withColumn("_piece", F.spark_partition_id()))
+              .withColumn("_piece", F.spark_partition_id()).checkpoint())
     local_w = Window.partitionBy("_piece", key).orderBy(order)
     numbered = pieces.withColumn("_local", F.row_number().over(local_w))
     sizes = pieces.groupBy("_piece", key).agg(F.count(F.lit(1)).alias("_n"))

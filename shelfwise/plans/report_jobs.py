@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,13 +84,8 @@ def build_catalog_strict(spark: SparkSession, tables_dir: str, path: str) -> Dat
 
 
 def build_book_catalog_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict catalog build. When the check fails the error is reported as a warning and
-    the job returns no rows, having written nothing."""
-    try:
-        return build_catalog_strict(spark, tables_dir, fresh_dir(spark, "catalog_strict"))
-    except quality.InputCheckError as err:
-        warnings.warn(str(err), stacklevel=2)
-        return spark.createDataFrame([], CATALOG)
+    """Build the catalog from clean input only; unusable rows make the job fail with their counts."""
+    return build_catalog_strict(spark, tables_dir, fresh_dir(spark, "catalog_strict"))
 
 
 def export_search_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:

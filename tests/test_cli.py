@@ -3,7 +3,10 @@
 import json
 import os
 
+import pytest
+
 from shelfwise.__main__ import available_jobs, main
+from shelfwise.operators.quality import InputCheckError
 
 
 def test_jobs_are_discovered():
@@ -22,3 +25,12 @@ def test_list_and_run(spark, data_root, scratch, capsys):
     rows = [json.loads(line) for f in sorted(os.listdir(out)) if f.endswith(".json")
             for line in open(os.path.join(out, f), encoding="utf-8")]
     assert rows and set(rows[0]) == {"item_id", "avg_rating", "n_ratings", "title", "authors", "year"}
+
+
+def test_a_failed_strict_build_leaves_the_output_alone(spark, data_root, scratch):
+    out = f"{scratch}/catalog"
+    spark.range(3).write.parquet(out)
+    with pytest.raises(InputCheckError) as error:
+        main(["build_book_catalog_strict", f"{data_root}/sf0.001", out])
+    assert error.value.counts["null_ratings"] > 0
+    assert spark.read.parquet(out).count() == 3

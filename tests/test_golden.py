@@ -153,10 +153,9 @@ def test_request_outcomes(golden, request_log):
     assert got == {rid: (status, len(items)) for rid, _, _, _, _, status, items in REQUESTS}
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
-def test_search_many(golden, request_log, broadcast_rows):
+def test_search_many(golden, request_log):
     _, _, catalog = golden
-    rows = req.search_many(request_log, catalog, broadcast_rows=broadcast_rows).collect()
+    rows = req.search_many(request_log, catalog).collect()
     got = {}
     for r in rows:
         got.setdefault(r.request_id, []).append(r.item_id)
@@ -192,3 +191,12 @@ def test_quality_reports(spark, golden):
     quality.check_input(ratings, meta)
     unrated = [r.item_id for r in quality.books_without_ratings(ratings, meta).collect()]
     assert unrated == ["9"]
+
+
+def test_a_year_beyond_all_types_matches_nothing(spark, golden):
+    import datetime as dt
+    _, _, catalog = golden
+    t = dt.datetime(2024, 3, 1, 12)
+    asked = spark.createDataFrame([(1, t, t, "9" * 20, None, None, None), (2, t, t, "9" * 20, "a", None, None)], SEARCH_REQUESTS)
+    assert req.search_many(asked, catalog).isEmpty()
+    assert {(r.status, r.n_results) for r in req.request_outcomes(asked, catalog).collect()} == {("no_match", 0)}

@@ -3,6 +3,9 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from shelfwise.functions.jsonlines import meta_line, rating_line
 from shelfwise.operators import catalog as cat
 from shelfwise.schemas import CATALOG, CATALOG_COLUMNS
 from shelfwise.sources.jsonlines import read_metadata, read_ratings
@@ -99,3 +102,13 @@ def test_dirty_lines_are_reported_and_dropped(spark, scratch):
     rejected = {(r.item_id, r.reason) for r in quality.rejected_rows(
         ratings.rows, meta.rows.withColumnRenamed("position", "line_no")).collect()}
     assert rejected == {("1", "authors_missing"), ("9", "year_unusable")}
+
+
+def test_a_line_holds_one_object(spark):
+    good = '{"item_id": 1, "user_id": 2, "rating": 4}'
+    inside = '{"item_id": 1, "user_id": 2, "rating": 4, "note": "}{"}'
+    bad = [good + good, f"{good},{good}", good + " junk }", good + "}"]
+    lines = spark.createDataFrame([(line,) for line in [good, inside, *bad]], "line string")
+    got = {r.line: (r.reason, r.valid) for r in lines.select(
+        "line", rating_line(F.col("line"))["reason"].alias("reason"), meta_line(F.col("line"))["valid"].alias("valid")).collect()}
+    assert got == {good: (None, True), inside: (None, True)} | {line: ("not_json_object", False) for line in bad}

@@ -29,3 +29,19 @@ def test_heavy_key_is_spread_over_partitions(spark):
     df = spark.createDataFrame([("hot", i) for i in range(5000)], "key string, o long")
     pieces = df.repartitionByRange(8, "key", "o").select(F.spark_partition_id().alias("p")).distinct().count()
     assert pieces > 1
+
+
+def test_every_row_stays_when_ranges_are_merged_at_run_time(spark, data_root):
+    """Range bounds and merged partitions must not differ between numbering and sizes."""
+    meta = spark.read.parquet(f"{data_root}/sf0.1/book_meta.parquet").select("item_id", "line_no")
+    many = meta.crossJoin(spark.range(10)).selectExpr("item_id", "line_no * 10 + id AS line_no")
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            ranked = rank_within_key(many, "item_id", "line_no", "rank", "n").checkpoint()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        assert ranked.count() == many.count()
+        wrong = ranked.groupBy("item_id").agg(F.count("*").alias("c"), F.countDistinct("rank").alias("d"), F.max("rank").alias("m"),
+                                              F.max("n").alias("n")).where("c != d OR c != m OR c != n")
+        assert wrong.isEmpty()
