@@ -7,7 +7,8 @@ describe and verify.
 
 To keep the shuffle small, edges travel in groups: neighbouring windows that share their
 smallest inner run of `anchor` words, at one place, form one row. Equal windows have equal
-such runs, so a row whose run occurs nowhere else holds no repeated window.
+such runs, so a row whose run occurs nowhere else holds no repeated window. Where a run is
+so common that its rows would burden one task, the windows travel alone.
 """
 
 from __future__ import annotations
@@ -31,28 +32,57 @@ SPAN = "doc_id long, version int, begin int, end int, source_doc_id long, source
 _EDGES = "anchor long, doc_id long, version int, begin int, edges binary"
 
 
-def _edges(batches, window: int, anchor: int):
+def _anchored(words: WordRuns, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """Of every window: its first word, its hash, and the place and key of its smallest inner run."""
+    begin, edges = words.runs(window)
+    inner = words.hashes(np.arange(max(0, words.n_words - anchor + 1)), np.arange(min(anchor, words.n_words + 1), words.n_words + 1))
+    smallest, place = inner[begin], begin.copy()
+    for shift in range(1, window - anchor + 1):
+        lower = np.flatnonzero(inner[begin + shift] < smallest)
+        place[lower] = begin[lower] + shift
+        smallest[lower] = inner[place[lower]]
+    return begin, edges, place, mix(smallest)
+
+
+def _frequent(batches, window: int, anchor: int, share: float):
+    """Keys that many groups of a slice have, with their number, and the number of all groups under null."""
+    for batch in text_slices(batches):
+        _, _, place, key = _anchored(WordRuns(texts(batch)), window, anchor)
+        key = key[np.append(True, place[1:] != place[:-1])] if len(key) else key
+        keys, counts = np.unique(key, return_counts=True)
+        often = counts >= share * len(key) / 2
+        yield pa.RecordBatch.from_arrays([pa.array([None, *keys[often].view(np.int64).tolist()], pa.int64()),
+                                          pa.array([len(key), *counts[often].tolist()], pa.int64())], names=["anchor", "n"])
+
+
+def common_anchors(docs: DataFrame, window: int, anchor: int, share: float) -> list[int]:
+    """Keys that hold about `share` of all groups or more; there can be at most 2 / share."""
+    found = docs.select("text").mapInArrow(partial(_frequent, window=window, anchor=anchor, share=share), "anchor long, n long")
+    rows = found.groupBy("anchor").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(int(2 / share) + 1).collect()
+    total = sum(row["n"] for row in rows if row["anchor"] is None)
+    return [row["anchor"] for row in rows if row["anchor"] is not None and row["n"] >= share * total / 2]
+
+
+def _edges(batches, window: int, anchor: int, common: list[int]):
     """Groups of windows, as the low halves of their hashes."""
+    common = np.array(common, np.int64).view(np.uint64)
     for batch in text_slices(batches):
         bodies = texts(batch)
         words = WordRuns(bodies)
-        begin, edges = words.runs(window)
+        begin, edges, place, key = _anchored(words, window, anchor)
         if not len(begin):
             continue
-        inner = words.hashes(np.arange(words.n_words - anchor + 1), np.arange(anchor, words.n_words + 1))
-        smallest, place = inner[begin], begin.copy()
-        for shift in range(1, window - anchor + 1):
-            lower = np.flatnonzero(inner[begin + shift] < smallest)
-            place[lower] = begin[lower] + shift
-            smallest[lower] = inner[place[lower]]
-        new = np.ones(len(begin), bool)
-        new[1:] = place[1:] != place[:-1]
+        alone = np.isin(key, common)  # windows of a common anchor travel alone, each by its own hash
+        key = np.where(alone, mix(edges + np.uint64(1)), key)
+        new = alone.copy()
+        new[0] = True
+        new[1:] |= place[1:] != place[:-1]
         at = np.append(np.flatnonzero(new), len(begin))
         text = np.searchsorted(words.first, begin[at[:-1]], "right") - 1
         low = edges.astype("<u4")
         offsets = pa.array((at * 4).astype(np.int32)).buffers()[1]
         yield pa.RecordBatch.from_arrays([
-            pa.array(mix(smallest[at[:-1]]).view(np.int64)),
+            pa.array(key[at[:-1]].view(np.int64)),
             batch.column("doc_id").take(pa.array(text)),
             pa.array((np.array([zlib.crc32(b.encode()) for b in bodies]) - (1 << 31)).astype(np.int32)[text]),
             pa.array((begin[at[:-1]] - words.first[text]).astype(np.int32)),
@@ -98,7 +128,7 @@ def _paths(batches, window: int):
             names=["doc_id", "version", "begin", "end", "source_doc_id", "source_begin"])
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, common: float = 1 / 4096) -> DataFrame:
     """Spans of words (begin to end - 1) that repeat an earlier place of the corpus, which they name.
 
     Earlier means a smaller doc_id, or the same document and an earlier start. A span holds at
@@ -106,7 +136,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8) -> DataFr
     the text's crc32 less 2^31; rows equal in both count once. Null doc_ids and texts have no spans.
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    groups = docs.mapInArrow(partial(_edges, window=window, anchor=anchor), _EDGES)
+    often = common_anchors(docs, window, anchor, common)
+    groups = docs.mapInArrow(partial(_edges, window=window, anchor=anchor, common=often), _EDGES)
     paths = groups.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_paths, window=window), SPAN)
     shift = F.col("begin") - F.col("source_begin")
     by_text = Window.partitionBy("doc_id", "version").orderBy("begin")
