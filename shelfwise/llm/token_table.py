@@ -51,10 +51,10 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """Rows (doc_id, start, n_tokens, ids); `start` counts the ids of all documents before this one."""
     table = spark.read.schema("part int, doc_id long, offset long, n_tokens long, ids array<int>").orc(path)
-    files = table.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # one row per file
+    files = table.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # one short row per file, so it can be broadcast
     earlier = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("part", F.coalesce(earlier, F.lit(0)).alias("before"))
-    return table.join(files, "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return table.join(F.broadcast(files), "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def _digest(batches):
