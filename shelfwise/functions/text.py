@@ -60,6 +60,14 @@ def parse_year_value(c: Column) -> Column:
     return F.when(cleaned.rlike(SIGNED_INTEGER), strip_space(cleaned).try_cast("bigint"))
 
 
+def year_value_text(c: Column) -> Column:
+    """The integer of a year parameter as text, however long, without plus sign or leading zeros."""
+    whole = strip_space(F.translate(c, ",.", ""))
+    digits = F.regexp_replace(whole, r"^[+-]?0*(?=[0-9])", "")
+    return F.when(year_text_is_numeric(c),
+                  F.when(whole.startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits))
+
+
 def rating_text_is_numeric(c: Column) -> Column:
     return F.replace(c, F.lit(","), F.lit(".")).rlike(FLOAT_TEXT)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.timeparts import utc_date
-from shelfwise.operators.catalog import mean_rating
+from shelfwise.functions.timeparts import utc_date, utc_month
+from shelfwise.operators.catalog import latest_meta, mean_rating
 from shelfwise.schemas import CATALOG_COLUMNS
 
 
@@ -97,3 +97,51 @@ def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
         F.sum(F.col("rating").cast("bigint")).alias("_sum"))
     return agg.select("month", "n_rows", "n_rated", "n_books_est", "n_raters_est",
                       mean_rating(F.col("_sum"), F.col("n_rated")).alias("avg_rating"))
+
+
+def book_rating_history(ratings: DataFrame) -> DataFrame:
+    """Each book's rating count and mean at the end of every month in which it gained ratings.
+
+    Ratings are first summed per book and month, so the running totals pass over months only.
+    """
+    monthly = (ratings.where(F.col("rating").isNotNull())
+               .groupBy("item_id", utc_month(F.col("loaded_at")).alias("month"))
+               .agg(F.count("rating").alias("n_new"), F.sum(F.col("rating").cast("bigint")).alias("_sum")))
+    so_far = Window.partitionBy("item_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = monthly.select("item_id", "month", "n_new", F.sum("n_new").over(so_far).alias("n_ratings"),
+                            F.sum("_sum").over(so_far).alias("_sum"))
+    return totals.select("item_id", "month", "n_new", "n_ratings",
+                         mean_rating(F.col("_sum"), F.col("n_ratings")).alias("avg_rating"))
+
+
+def current_reader_ratings(events: DataFrame) -> DataFrame:
+    """The rating each reader gives each book now; a withdrawn rating leaves no row.
+
+    One shuffle by reader and book serves both steps: dropping redelivered events and
+    picking the latest one.
+    """
+    once = (events.where(F.col("user_id").isNotNull()).repartition("user_id", "item_id")
+            .groupBy("user_id", "item_id", "event_id")
+            .agg(F.max(F.struct("rated_at", "event_id", "rating")).alias("_event")))
+    latest = once.groupBy("user_id", "item_id").agg(F.max("_event").alias("_last"), F.count(F.lit(1)).alias("n_events"))
+    return latest.where(F.col("_last.rating").isNotNull()).select(
+        "user_id", "item_id", "_last.rating", "_last.rated_at", "_last.event_id", "n_events")
+
+
+def book_keywords(meta: DataFrame, k: int = 5) -> DataFrame:
+    """The `k` words of each book's title and description that are frequent there and rare elsewhere.
+
+    The score is the word's uses times the logarithm of how many books there are for each
+    book that has it. Equal scores go by word.
+    """
+    text = F.concat_ws(" ", "title", "description")
+    books = latest_meta(meta, fields=["title", "description"]).select("item_id", text.alias("text"))
+    n_books = books.where(F.col("text").rlike(r"\p{L}")).count()
+    found = books.select("item_id", F.explode(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"))).alias("word"))
+    uses = found.groupBy("item_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n_uses"))
+    spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    scored = uses.join(spread, "word").withColumn(
+        "score", F.round(F.col("n_uses") * F.log(F.lit(float(n_books)) / F.col("n_books")), 6))
+    best = Window.partitionBy("item_id").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("item_id", "rank", "word", "n_uses", "n_books", "score"))

@@ -6,7 +6,10 @@ John, bounds 3.6 and 4.3 (and 3.5 to 4.3, or 4.3 alone, for the rating lookups).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import search as srch
@@ -22,6 +25,19 @@ LOOKUP_MIN = "4.3"
 LOOKUP_MAX = "4.3"
 LOOKUP_RANGE = ("3.5", "4.3")
 
+#: The requests that the service documents as examples, in its order.
+EXAMPLE_REQUESTS = [
+    {"rating_min": "4.3"},
+    {"rating_max": "4.3"},
+    {"rating_min": "3.5", "rating_max": "4.3"},
+    {"author": "Jonathan Evison"},
+    {"year": "2004"},
+    {"year": "2004"},
+    {"year": "2004", "author": "John"},
+    {"year": "2004", "author": "John", "rating_min": "3.6"},
+    {"year": "2004", "rating_min": "3.6"},
+]
+
 
 def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog over book_ratings and book_meta, as a lazy plan."""
@@ -35,7 +51,11 @@ def write_catalog(catalog: DataFrame, path: str) -> DataFrame:
     year holding a large share of the books over several tasks.
     """
     catalog.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
-    spark = catalog.sparkSession
+    return saved_catalog(catalog.sparkSession, path)
+
+
+def saved_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog that an earlier run wrote; every search of `operators.search` can read it."""
     return spark.read.schema(CATALOG).parquet(path).select(*CATALOG_COLUMNS)
 
 
@@ -180,6 +200,20 @@ def search_year_range(spark, tables_dir):
     return _search(spark, tables_dir, year=EXAMPLE_YEAR, rating_min=EXAMPLE_MIN, rating_max=EXAMPLE_MAX)
 
 
+def answer_requests(catalog: DataFrame, requests: list[dict[str, str]]) -> DataFrame:
+    """Results of several searches of one catalog, numbered from 1, best rated first within each."""
+    answers = [srch.search(catalog, **criteria, ordered=False).select(F.lit(i).alias("request_no"), "*")
+               for i, criteria in enumerate(requests, 1)]
+    return reduce(DataFrame.unionByName, answers).orderBy("request_no", F.desc("avg_rating"), "item_id")
+
+
+def search_saved_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the catalog once and answer the service's example requests from the saved table."""
+    path = fresh_dir(spark, "catalog")
+    write_catalog(catalog_of(spark, tables_dir), path)
+    return answer_requests(saved_catalog(spark, path), EXAMPLE_REQUESTS)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). printf('%.2f', x) rounds the exact binary value half to even,
 # which is the catalog's rounding rule.
@@ -251,3 +285,14 @@ SEARCH_YEAR_MAX_SQL = _search_sql(f"{_YEAR} AND {_MAX}")
 SEARCH_RANGE_SQL = _search_sql(f"{_MIN} AND {_MAX}")
 SEARCH_YEAR_AUTHOR_MAX_SQL = _search_sql(f"{_YEAR} AND {_AUTHOR} AND {_MAX}")
 SEARCH_YEAR_RANGE_SQL = _search_sql(f"{_YEAR} AND {_MIN} AND {_MAX}")
+
+SEARCH_SAVED_CATALOG_SQL = CATALOG_CTE_SQL + """
+SELECT r.request_no, c.*
+FROM catalog c JOIN (VALUES (1, NULL, NULL, 4.3, NULL), (2, NULL, NULL, NULL, 4.3), (3, NULL, NULL, 3.5, 4.3),
+                            (4, NULL, 'jonathan evison', NULL, NULL), (5, 2004, NULL, NULL, NULL), (6, 2004, NULL, NULL, NULL),
+                            (7, 2004, 'john', NULL, NULL), (8, 2004, 'john', 3.6, NULL), (9, 2004, NULL, 3.6, NULL)
+                    ) r(request_no, year, author, lo, hi)
+  ON (r.year IS NULL OR c.year = r.year) AND (r.author IS NULL OR contains(c.authors, r.author))
+ AND (r.lo IS NULL OR c.avg_rating >= CAST(r.lo AS DOUBLE)) AND (r.hi IS NULL OR c.avg_rating <= CAST(r.hi AS DOUBLE))
+ORDER BY r.request_no, c.avg_rating DESC, c.item_id
+"""

@@ -190,3 +190,52 @@ SELECT user_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_books,
             THEN CAST(printf('%.2f', sum(rating) / count(rating)) AS DOUBLE) END AS avg_given,
        min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM book_ratings WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+
+def book_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every book's mean rating and count, month by month."""
+    return reports.book_rating_history(tables.book_ratings(spark, tables_dir))
+
+
+BOOK_RATING_HISTORY_SQL = """
+SELECT item_id, month, n_new, n_ratings, CAST(printf('%.2f', total / n_ratings) AS DOUBLE) AS avg_rating
+FROM (SELECT item_id, month, n_new, CAST(sum(n_new) OVER w AS BIGINT) AS n_ratings, sum(s) OVER w AS total
+      FROM (SELECT item_id, CAST(date_trunc('month', loaded_at) AS DATE) AS month, count(*) AS n_new, sum(rating) AS s
+            FROM book_ratings WHERE rating IS NOT NULL GROUP BY ALL)
+      WINDOW w AS (PARTITION BY item_id ORDER BY month))
+"""
+
+
+def current_reader_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each reader of the app thinks of each book now."""
+    return reports.current_reader_ratings(tables.app_ratings(spark, tables_dir))
+
+
+CURRENT_READER_RATINGS_SQL = """
+SELECT user_id, item_id, rating, rated_at, event_id, n_events
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id, item_id) AS n_events,
+             row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, event_id DESC) AS place
+      FROM (SELECT DISTINCT ON (event_id) * FROM app_ratings) WHERE user_id IS NOT NULL)
+WHERE place = 1 AND rating IS NOT NULL
+"""
+
+
+def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five words per book that tell what it is about."""
+    return reports.book_keywords(tables.book_meta(spark, tables_dir))
+
+
+BOOK_KEYWORDS_SQL = r"""
+WITH latest AS (
+    SELECT * FROM book_meta QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY line_no DESC) = 1
+), words AS (
+    SELECT item_id, lower(unnest(regexp_extract_all(concat_ws(' ', title, description), '\p{L}+'))) AS word FROM latest
+), uses AS (
+    SELECT item_id, word, count(*) AS n_uses, count(*) OVER (PARTITION BY word) AS n_books FROM words GROUP BY item_id, word
+), scored AS (
+    SELECT *, round(n_uses * ln((SELECT count(DISTINCT item_id) FROM words) / n_books), 6) AS score FROM uses
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n_uses, n_books, score
+FROM scored QUALIFY rank <= 5
+"""

@@ -39,6 +39,19 @@ SEARCH_REQUESTS = T.StructType([
     T.StructField("rating_max", T.StringType()),
 ])
 
+REQUEST_USERS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+])
+
+APP_RATINGS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("rated_at", T.TimestampType()),
+])
+
 CATALOG = T.StructType([
     T.StructField("item_id", T.StringType()),
     T.StructField("avg_rating", T.DoubleType()),
@@ -56,4 +69,6 @@ TABLE_SCHEMAS = {
     "book_meta": BOOK_META,
     "meta_lines": META_LINES,
     "search_requests": SEARCH_REQUESTS,
+    "request_users": REQUEST_USERS,
+    "app_ratings": APP_RATINGS,
 }

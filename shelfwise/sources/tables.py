@@ -36,3 +36,11 @@ def meta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_requests")
+
+
+def request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "request_users")
+
+
+def app_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "app_ratings")

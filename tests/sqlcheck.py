@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["book_ratings", "rating_lines", "book_meta", "meta_lines", "search_requests"]
+TABLES = ["book_ratings", "rating_lines", "book_meta", "meta_lines", "search_requests", "request_users", "app_ratings"]
 
 
 def norm(v):
