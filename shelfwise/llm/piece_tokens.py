@@ -66,23 +66,31 @@ class PieceTokenizer:
         plain = word.lower() if self._lower and word.isascii() else self._normalize(word)
         if not plain.isalpha():
             return self._whole_ids(" " + word)
-        letters = (" " * self._keeps_blank + plain).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        if not plain.isascii():
+            plain = plain.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        letters = _BYTE_LETTERS[32] * self._keeps_blank + plain
         return array("I", [token.id for token in self._tokenize(letters)]).tobytes()
 
     def _whole_ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _piece_ids(self, piece: str) -> bytes:
+    def _piece_ids(self, piece: str) -> bytes | None:
+        """Ids of a piece with the blank before it; None if white space follows that blank."""
+        if not piece or piece[0].isspace():
+            return None
         if (m := _LETTERS_SIGNS.fullmatch(piece)) and m[1].isalpha():
             return self._words[m[1]] + (self._signs[m[2]] if m[2] else b"")
         return self._whole_ids(" " + piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text as little-endian unsigned 32-bit integers."""
-        if _INSIDE_RUN.search(text):
-            return self._whole_ids(text)
         first, *rest = text.split(" ")
-        return (self._whole_ids(first) if first else b"") + b"".join(map(self._pieces.__getitem__, rest))
+        ids = list(map(self._pieces.__getitem__, rest))
+        if None in ids:
+            if _INSIDE_RUN.search(text):
+                return self._whole_ids(text)
+            ids = [self._whole_ids(" " + piece) if i is None else i for piece, i in zip(rest, ids)]
+        return (self._whole_ids(first) if first else b"") + b"".join(ids)
 
 
 _LOADED: dict[str, PieceTokenizer] = {}
