@@ -30,7 +30,7 @@ def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in training sequences of at most 2048 tokens, as few as possible."""
     pieces = packing.document_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
-    return packing.pack_pieces(pieces, capacity=2048)
+    return packing.packed_digests(packing.pack_pieces(pieces, capacity=2048))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

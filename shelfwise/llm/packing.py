@@ -9,7 +9,6 @@ Pieces of sequences left badly filled are dealt and packed once more.
 
 from __future__ import annotations
 
-import zlib
 from functools import partial
 
 import numpy as np
@@ -20,29 +19,32 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import text_slices, texts
 from shelfwise.llm.piece_tokens import piece_tokenizer
+from shelfwise.llm.token_table import ids_crc32
 from shelfwise.session import shared_dir
 
-PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length"]
 
 
 def _pieces(batches, path: str, end_id: int, capacity: int):
     tokenizer, end = piece_tokenizer(path), end_id.to_bytes(4, "little")
     for batch in text_slices(batches):
+        encoded = [tokenizer.encode(text) + end for text in texts(batch)]
         rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-            ids = memoryview(tokenizer.encode(text) + end)
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
             total = len(ids) // 4
             cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-            rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-        yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=PIECE_COLUMNS), preserve_index=False, schema=pa.schema(
-            [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+            rows += [(doc_id, i, a, b - a) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
+        ends = np.append(0, np.cumsum(columns[3].to_numpy())).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        yield pa.RecordBatch.from_arrays([*columns, ids], names=[*PIECE_COLUMNS, "ids"])
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """One row per piece; documents over `capacity` tokens are cut into full pieces after a first, maybe shorter one."""
+    """One row per piece, with its token ids; documents over `capacity` tokens are cut into full pieces after a first, maybe shorter one."""
     return docs.select("doc_id", "text").mapInArrow(
         partial(_pieces, path=tokenizer_path, end_id=end_id, capacity=capacity),
-        "doc_id long, piece int, start long, length long, ids_crc32 long")
+        "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def best_fit(lengths: np.ndarray, items: np.ndarray, bins: np.ndarray, room: list[int], capacity: int) -> None:
@@ -136,7 +138,7 @@ def _settle(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def _pack_blocks(pieces: DataFrame, n_blocks: int, salt: int, capacity: int, islands: int, epochs: int) -> DataFrame:
-    fields = "block long, doc_id long, piece int, start long, length long, ids_crc32 long, tie long"
+    fields = "block long, doc_id long, piece int, start long, length long, tie long"
     rows = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "tie", F.lit(salt)), F.lit(n_blocks)))
     rows = rows.withColumn("elites", F.array().cast("array<long>"))
     keys = ["block", *PIECE_COLUMNS, "tie"]
@@ -154,19 +156,34 @@ def pack_pieces(pieces: DataFrame, capacity: int, block_pieces: int = 8192, isla
                 well_filled: float = 0.995) -> DataFrame:
     """Give every piece a `sequence_id` and its `offset` there; sequences have no gaps.
 
-    Expects the columns of `document_pieces`. Repeated rows are packed separately; an empty
-    table gives an empty result.
+    Expects the columns of `document_pieces` and keeps them, so a sequence is the `ids` of its
+    rows in the order of `offset`. Only keys and lengths take part in the search. Repeated
+    rows are packed separately; an empty table gives an empty result.
     """
     shared_dir(pieces.sparkSession)  # names the checkpoint folder
-    pieces = pieces.select(*PIECE_COLUMNS, F.monotonically_increasing_id().alias("tie")).checkpoint()
+    pieces = pieces.select(*PIECE_COLUMNS, "ids", F.monotonically_increasing_id().alias("tie")).checkpoint()
     full = pieces.where(F.col("length") == capacity).select(
-        *PIECE_COLUMNS, (-1 - F.col("tie")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    rest = pieces.where(F.col("length") < capacity)
+        *PIECE_COLUMNS, "ids", (-1 - F.col("tie")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    short = pieces.where(F.col("length") < capacity)
+    rest = short.drop("ids")
     blocks = lambda rows: max(1, -(-rows.count() // block_pieces))
     first = _pack_blocks(rest, blocks(rest), 0, capacity, islands, epochs).checkpoint()
     settled = F.col("filled") >= well_filled * capacity
     poor = first.where(~settled).select(*PIECE_COLUMNS, "tie")
     again = _pack_blocks(poor, blocks(poor), 1, capacity, islands, epochs)
     number = lambda turn: (F.col("block") * 2 + turn) * F.lit(1 << 24) + F.col("bin")
-    return (full.unionByName(first.where(settled).select(*PIECE_COLUMNS, number(0).alias("sequence_id"), "offset"))
-            .unionByName(again.select(*PIECE_COLUMNS, number(1).alias("sequence_id"), "offset")))
+    places = (first.where(settled).select("tie", number(0).alias("sequence_id"), "offset")
+              .unionByName(again.select("tie", number(1).alias("sequence_id"), "offset")))
+    return full.unionByName(short.join(places, "tie").select(*PIECE_COLUMNS, "ids", "sequence_id", "offset"))
+
+
+def _digest(batches):
+    for batch in batches:
+        columns = [ids_crc32(batch.column(name)) if name == "ids" else batch.column(name) for name in batch.schema.names]
+        yield pa.RecordBatch.from_arrays(columns, names=["ids_crc32" if name == "ids" else name for name in batch.schema.names])
+
+
+def packed_digests(packed: DataFrame) -> DataFrame:
+    """Packed pieces with the crc32 of their ids in place of the ids."""
+    return packed.mapInArrow(
+        _digest, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -57,14 +57,18 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     return table.join(F.broadcast(files), "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
+def ids_crc32(ids: pa.ListArray) -> pa.Array:
+    """The crc32 of each list of ids, written as little-endian 32-bit integers."""
+    ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    raw = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B")
+    return pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
 def _digest(batches):
     for batch in batches:
         ids = batch.column("ids")
-        ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        raw = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B")
-        crcs = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(ends, ends[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends).astype(np.int64)), pa.array(crcs, pa.int64())],
+            [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ids.offsets.to_numpy()).astype(np.int64)), ids_crc32(ids)],
             names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
