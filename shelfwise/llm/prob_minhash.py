@@ -1,10 +1,10 @@
-"""ProbMinHash signatures of weighted word shingles.
+"""ProbMinHash signatures of sets of word shingles.
 
-Every distinct shingle of a text sends points at exponential intervals, at a rate equal to
-its weight, each to a register drawn from its hash. A register keeps its earliest point. A
+Every distinct shingle of a text has weight 1, however often it occurs: it sends points at
+exponential intervals of mean 1, each to a register drawn from its hash. A register keeps its earliest point. A
 shingle stops once its next point is later than all registers of its text hold, so most
 shingles send one point only. Two texts agree in a register with the probability Jaccard
-similarity of their weighted shingles.
+similarity of their shingle sets.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import numpy as np
 from shelfwise.llm.word_hashes import WordRuns, mix
 
 
-def shingles(texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of `k` words: text number, hash and count, sorted by text and hash.
+def shingles(texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of `k` words: text number and hash, sorted by text and hash.
 
     A text of fewer than `k` words is one shingle; one without words has none.
     """
@@ -29,19 +29,18 @@ def shingles(texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     owner, hashes = owner[order], hashes[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-    at = np.flatnonzero(new)
-    return owner[at], hashes[at], np.diff(np.append(at, len(owner)))
+    return owner[new], hashes[new]
 
 
 def signatures(texts: list[str], k: int, registers: int) -> np.ndarray:
     """One row of 32-bit register values per text; all zero for a text without words."""
-    owner, hashes, weight = shingles(texts, k)
+    owner, hashes = shingles(texts, k)
     earliest = np.full(len(texts) * registers, np.inf)
     winner = np.zeros(len(texts) * registers, np.uint64)
     time, state = np.zeros(len(owner)), hashes
     while len(owner):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log1p((state >> np.uint64(11)) * -(2.0 ** -53)) / weight
+        time = time - np.log1p((state >> np.uint64(11)) * -(2.0 ** -53))
         slot = owner * registers + (mix(~state) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(earliest, slot, time)
         won = time == earliest[slot]
@@ -49,5 +48,5 @@ def signatures(texts: list[str], k: int, registers: int) -> np.ndarray:
         open_texts, owner_of = np.unique(owner, return_inverse=True)
         latest = earliest.reshape(-1, registers)[open_texts].max(axis=1)
         going = time < latest[owner_of]
-        owner, hashes, weight, time, state = (x[going] for x in (owner, hashes, weight, time, state))
+        owner, hashes, time, state = (x[going] for x in (owner, hashes, time, state))
     return (winner >> np.uint64(32)).astype(np.uint32).reshape(-1, registers)
