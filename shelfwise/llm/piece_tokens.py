@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from array import array
 
 from tokenizers import Tokenizer
@@ -29,6 +30,11 @@ def _byte_letters() -> dict[int, str]:
 _BYTE_LETTERS = _byte_letters()
 
 
+def _has_mark(signs: str) -> bool:
+    """Whether a combining mark, such as an accent written apart from its letter, is among the signs."""
+    return any(unicodedata.category(sign)[0] == "M" for sign in signs)
+
+
 class _Memory(dict):
     """Remembers `make(key)` for the keys used last: `most` to twice as many of them."""
 
@@ -78,7 +84,8 @@ class PieceTokenizer:
         """Ids of a piece with the blank before it; None if white space follows that blank."""
         if not piece or piece[0].isspace():
             return None
-        if (m := _LETTERS_SIGNS.fullmatch(piece)) and m[1].isalpha():
+        # A mark after the letters may join the last one, so such a piece is normalised whole.
+        if (m := _LETTERS_SIGNS.fullmatch(piece)) and m[1].isalpha() and (m[2].isascii() or not _has_mark(m[2])):
             return self._words[m[1]] + (self._signs[m[2]] if m[2] else b"")
         return self._whole_ids(" " + piece)
 
