@@ -3,7 +3,7 @@
 Runs of `window` words are the graph's edges. An edge that occurs again leads to the place
 where it occurs first. Neighbouring repeated edges whose first places follow each other form
 a path without branches; it is compacted into one span, which its source coordinates
-describe and verify.
+describe. Edges are equal if the 64-bit hashes of their words are.
 
 To keep the shuffle small, edges travel in groups: neighbouring windows that share their
 smallest inner run of `anchor` words, at one place, form one row. Equal windows have equal
@@ -32,7 +32,7 @@ _EDGES = "anchor long, doc_id long, version int, begin int, edges binary"
 
 
 def _edges(batches, window: int, anchor: int):
-    """Groups of windows, as the low halves of their hashes."""
+    """Groups of windows, as their hashes."""
     for batch in text_slices(batches):
         bodies = texts(batch)
         words = WordRuns(bodies)
@@ -49,14 +49,13 @@ def _edges(batches, window: int, anchor: int):
         new[1:] = place[1:] != place[:-1]
         at = np.append(np.flatnonzero(new), len(begin))
         text = np.searchsorted(words.first, begin[at[:-1]], "right") - 1
-        low = edges.astype("<u4")
-        offsets = pa.array((at * 4).astype(np.int32)).buffers()[1]
+        offsets = pa.array((at * 8).astype(np.int32)).buffers()[1]
         yield pa.RecordBatch.from_arrays([
             pa.array(mix(smallest[at[:-1]]).view(np.int64)),
             batch.column("doc_id").take(pa.array(text)),
             pa.array((np.array([zlib.crc32(b.encode()) for b in bodies]) - (1 << 31)).astype(np.int32)[text]),
             pa.array((begin[at[:-1]] - words.first[text]).astype(np.int32)),
-            pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, pa.py_buffer(low.tobytes())]),
+            pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, pa.py_buffer(edges.astype("<u8").tobytes())]),
         ], names=["anchor", "doc_id", "version", "begin", "edges"])
 
 
@@ -71,15 +70,15 @@ def _paths(batches, window: int):
         if not table.num_rows:
             continue
         edges = table["edges"].to_pylist()
-        low = np.frombuffer(b"".join(edges), "<u4")
-        count = np.array([len(e) // 4 for e in edges])
+        window_hash = np.frombuffer(b"".join(edges), "<u8")
+        count = np.array([len(e) // 8 for e in edges])
         row = np.repeat(np.arange(len(count)), count)
         place = table["begin"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         anchor, doc, version = (table[c].to_numpy()[row] for c in ("anchor", "doc_id", "version"))
-        order = np.lexsort((place, version, doc, low, anchor))
-        anchor, low, doc, version, place = (x[order] for x in (anchor, low, doc, version, place))
+        order = np.lexsort((place, version, doc, window_hash, anchor))
+        anchor, window_hash, doc, version, place = (x[order] for x in (anchor, window_hash, doc, version, place))
         new = np.ones(len(order), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (low[1:] != low[:-1])
+        new[1:] = (anchor[1:] != anchor[:-1]) | (window_hash[1:] != window_hash[:-1])
         first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
         later = (doc != doc[first]) | (version != version[first]) | (place != place[first])
         doc, version, place, first_doc, first_place = doc[later], version[later], place[later], doc[first][later], place[first][later]
