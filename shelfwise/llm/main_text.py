@@ -1,10 +1,12 @@
 """Main text of web pages by a tree-structured graphical model over their elements.
 
-Every element is content or clutter. Elements whose markup names their role are observed,
-the others hidden. A hidden element depends on its parent (how often content sits in
-content, and so on) and explains its own text: kind of element, length, share of links.
-Both tables are counted on pages that name their main part, with the names covered. Sum-
-product messages passed up and down the tree give each element's probability of content.
+Every element is content or clutter. Elements whose tag tells their role are observed, the
+others hidden. A hidden element depends on its parent (how often content sits in content,
+and so on) and explains its own text (kind of element, length, share of links) and the words
+in its class, id and role. Such words often tell what a part is, but also what a page has
+beside it, so what an element holds can outweigh them. The tables are counted on pages that
+name their main part. Sum-product messages passed up and down the tree give each element's
+probability of content.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+_STYLED_AWAY = re.compile(
+    r"""(?<![\w-])style\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"'>]*?)(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -44,26 +49,64 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 CLUTTER, CONTENT = 0, 1
+#: What the words in class, id and role speak for; BOTH is a main tag with words for clutter.
+NO_NAME, CLUTTER_NAME, MAIN_NAME, BOTH = "none", "clutter", "main", "both"
+#: Observations of names in clutter and in content that the model starts from.
+_NAMES_BEFORE = {NO_NAME: (49, 49), CLUTTER_NAME: (50, 1), MAIN_NAME: (1, 50)}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "role", "text", "linked")
+    __slots__ = ("tag", "parent", "role", "name", "text", "linked")
 
-    def __init__(self, tag: str, parent: int, role: int | None):
-        self.tag, self.parent, self.role, self.text, self.linked = tag, parent, role, 0, 0
+    def __init__(self, tag: str, parent: int, role: int | None, name: str = NO_NAME):
+        self.tag, self.parent, self.role, self.name, self.text, self.linked = tag, parent, role, name, 0, 0
 
 
-def _role(tag: str, attributes: str, in_main: bool) -> int | None:
-    if tag in CLUTTER_TAGS:
-        return CLUTTER
+def _role(tag: str, attributes: str, in_main: bool) -> tuple[int | None, str]:
+    """The role that an element has for certain, if any, and what its names speak for."""
+    if tag in ("html", "body"):
+        return None, NO_NAME
+    if tag in CLUTTER_TAGS or (tag == "header" and not in_main):
+        return CLUTTER, NO_NAME
     if not attributes or attributes.isspace() or tag == "a":
-        return CONTENT if tag in MAIN_TAGS else CLUTTER if tag == "header" and not in_main else None
+        return CONTENT if tag in MAIN_TAGS else None, NO_NAME
+    if _HIDDEN.search(_QUOTED.sub('""', attributes)) or _STYLED_AWAY.search(attributes):
+        return CLUTTER, NO_NAME
     names = {word for value in _NAMES.findall(attributes) for word in re.findall("[a-z]+", value.lower())}
-    if names & CLUTTER_NAMES or _HIDDEN.search(attributes):
-        return CLUTTER
-    if not in_main and (tag == "header" or names & HEAD_NAMES):
-        return CLUTTER
-    return CONTENT if tag in MAIN_TAGS or (names & MAIN_NAMES and tag not in INLINE) else None
+    clutter = names & CLUTTER_NAMES or (not in_main and names & HEAD_NAMES)
+    if tag in MAIN_TAGS:
+        return (None, BOTH) if clutter else (CONTENT, NO_NAME)
+    return None, CLUTTER_NAME if clutter else MAIN_NAME if names & MAIN_NAMES and tag not in INLINE else NO_NAME
+
+
+def _spread_names(elements: list[Element]) -> None:
+    """Let names for clutter speak for all that their elements hold, except around the main part.
+
+    The main part is the element marked as such with the most text, where text outside of all
+    names for clutter counts tenfold; without any mark, what holds four fifths of the page's
+    text is around it.
+    """
+    held = [0 if element.role == CLUTTER else element.text - element.linked for element in elements]
+    own, outside = list(held), [True]
+    for element in elements[1:]:
+        outside.append(outside[element.parent] and element.name != CLUTTER_NAME)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+        if elements[i].name != CLUTTER_NAME:
+            own[elements[i].parent] += own[i]
+    marked = [i for i, element in enumerate(elements) if element.role == CONTENT or element.name in (MAIN_NAME, BOTH)]
+    if marked:
+        around, i = set(), max(marked, key=lambda i: own[i] * (10 if outside[i] else 1))
+        while i > 0:
+            around.add(i)
+            i = elements[i].parent
+    else:
+        around = {i for i in range(len(elements)) if 5 * held[i] > 4 * held[0]}
+    for i, element in enumerate(elements[1:], 1):
+        if i in around:
+            element.name = NO_NAME if element.name == CLUTTER_NAME else element.name
+        elif elements[element.parent].name == CLUTTER_NAME and element.role != CLUTTER:
+            element.role, element.name = None, CLUTTER_NAME
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -119,17 +162,18 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 del stack[depth:]
                 break
         _, parent, in_main = stack[-1]
-        role = _role(tag, attributes, in_main)
+        role, name = _role(tag, attributes, in_main)
         if elements[parent].role == CLUTTER and (role is None or elements[parent].tag != "form"):
             role = CLUTTER  # what clutter holds is clutter, but a form may hold the whole page
         links += tag == "a"
-        if tag in INLINE and role is None:
+        if tag in INLINE and role is None and name == NO_NAME:
             stack.append((tag, parent, in_main))
             continue
-        elements.append(Element(tag, parent, role))
-        stack.append((tag, len(elements) - 1, role == CONTENT or (in_main and role is None)))
+        elements.append(Element(tag, parent, role, name))
+        stack.append((tag, len(elements) - 1, role == CONTENT or (role is None and (in_main or name in (MAIN_NAME, BOTH)))))
     add(page[at:])
     end_block()
+    _spread_names(elements)
     return elements, blocks
 
 
@@ -141,21 +185,25 @@ def evidence(element: Element) -> str:
 
 
 def count_page(page: str, counts: Counter) -> None:
-    """Add a page that names its main part to the counts; elements without a role have their parent's."""
+    """Add a page that names its main part to the counts; elements without role and name have their parent's."""
     elements, _ = parse(page)
-    if not any(element.role == CONTENT for element in elements):
+    if not any(element.role == CONTENT or element.name == MAIN_NAME for element in elements):
         return
-    labels = []
+    labels: list[int | None] = []  # None outside of all named parts, which counts as clutter
     for element in elements:
-        before = labels[element.parent] if labels else CLUTTER
-        labels.append(before if element.role is None else element.role)
+        before = labels[element.parent] if labels else None
+        named = {NO_NAME: before, CLUTTER_NAME: CLUTTER, MAIN_NAME: CONTENT, BOTH: CONTENT if before is None else before}
+        labels.append(named[element.name] if element.role is None else element.role)
+        label = labels[-1] or CLUTTER
         if len(labels) > 1:
-            counts["edge", str(before), labels[-1]] += 1
-        counts["evidence", evidence(element), labels[-1]] += 1
+            counts["edge", str(before or CLUTTER), label] += 1
+        counts["evidence", evidence(element), label] += 1
+        if element.role is None and element.name != BOTH:
+            counts["name", element.name, label] += 1
 
 
 class ContentModel:
-    """Edge and evidence tables from counts, each with one more observation of everything."""
+    """Edge, evidence and name tables from counts, each with some more observations of everything."""
 
     def __init__(self, counts: dict[tuple[str, str, int], int]):
         get = lambda *key: counts.get(key, 0) + 1
@@ -163,6 +211,9 @@ class ContentModel:
         seen = {key[1] for key in counts if key[0] == "evidence"}
         totals = [sum(n for key, n in counts.items() if key[0] == "evidence" and key[2] == label) + len(seen) + 1 for label in (0, 1)]
         self.evidence = {e: [get("evidence", e, label) / totals[label] for label in (0, 1)] for e in seen}
+        names = {name: [counts.get(("name", name, label), 0) + before[label] for label in (0, 1)] for name, before in _NAMES_BEFORE.items()}
+        totals = [sum(n[label] for n in names.values()) for label in (0, 1)]
+        self.names = {name: [n[label] / totals[label] for label in (0, 1)] for name, n in names.items()} | {BOTH: [1.0, 1.0]}
 
     def marginals(self, elements: list[Element]) -> list[float]:
         """Probability of content of every element: messages up to the root, then down again."""
@@ -170,7 +221,7 @@ class ContentModel:
         own = []
         for element in elements:
             own.append([1.0, 0.0] if element.role == CLUTTER else [0.0, 1.0] if element.role == CONTENT
-                       else list(self.evidence.get(evidence(element), (1.0, 1.0))))
+                       else [a * b for a, b in zip(self.evidence.get(evidence(element), (1.0, 1.0)), self.names[element.name])])
         own[0] = [1.0, 0.0] if n > 1 else [0.0, 1.0]  # a page without elements is all text
         up = [None] * n
         for i in range(n - 1, 0, -1):

@@ -1,9 +1,11 @@
 """Page texts, and vector searches against brute force. All pages and vectors are made up."""
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwise.llm.main_text import extract_main_text, fit_content_model
+from shelfwise.llm.main_text import ContentModel, count_page, extract_main_text, fit_content_model
 from shelfwise.llm.quantised_search import nearest_by_product
 from shelfwise.llm.threshold_search import top_by_threshold
 
@@ -22,6 +24,28 @@ def test_main_text_with_and_without_named_parts(spark):
     assert got == {1: (TEXT, len(TEXT)), 2: (TEXT, len(TEXT)), 3: ("", 0), 4: ("", 0), 5: ("", 0)}
 
 
+def test_names_of_what_a_page_has_beside_it_do_not_hide_the_main_text():
+    counts = Counter()
+    for _ in range(30):
+        count_page(PAGE % ("<article>", "</article>"), counts)
+    model = ContentModel(counts)
+    for body, before, after in [
+            ('<body class="has-sidebar">', "<article>", "</article>"),
+            ("<body>", '<article class="post comments-open">', "</article>"),
+            ("<body>", '<main class="with-menu">', "</main>"),
+            ("<body>", '<div class="has-sidebar"><article>', "</article></div>"),
+            ("<body>", '<div class="has-sidebar"><div>', "</div></div>"),
+            ("<body>", '<div style="overflow:hidden" data-menu="hidden"><article>', "</article></div>")]:
+        assert model.main_text((PAGE % (before, after)).replace("<body>", body)) == TEXT, (body, before)
+    comment = "<p>What a nice text, thanks a lot for writing it, dear author, and so on and on.</p>" * 2
+    listed = '<ol class="comment-list">' + f'<li class="comment"><article class="comment-body">{comment}</article></li>' * 20 + "</ol>"
+    for start in ("<article>", '<article class="post comments-open">'):
+        for comments in (listed, f'<div class="comments">{comment * 10}</div>'):
+            assert model.main_text(PAGE % (start, "</article>" + comments)) == TEXT, (start, comments[:30])
+    for away in ("hidden", 'style="color:red; display: none"', "style='visibility:hidden'"):
+        assert model.main_text(PAGE % (f"<div {away}><article>", "</article></div>")) == ""
+
+
 def test_searches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 12)).round(2)
