@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import languages, main_text, packing, pitman_yor, rank_tokens, token_table
+from shelfwise.llm import decontamination, languages, main_text, packing, pitman_yor, rank_tokens, token_table
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.piece_tokens import tokenizer_file
 from shelfwise.llm.quantised_search import nearest_by_product
@@ -74,3 +74,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = pitman_yor.held_out("doc_id")
     scores = pitman_yor.score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how many of their words, and from which items."""
+    hits = decontamination.benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return hits.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.col("n_hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
