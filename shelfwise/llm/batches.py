@@ -30,17 +30,16 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str, most: int = 1 << 16) -> Iterator[pa.Table]:
     """Tables of about `most` rows, from batches sorted by `column`, that never part equal values."""
     held: list[pa.RecordBatch] = []
-    rows = 0
+    rows, last = 0, None
     for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows < most:
+        if not batch.num_rows:
             continue
-        table = pa.Table.from_batches(held).combine_chunks()
-        values = table[column].to_numpy()
-        if cut := int(np.searchsorted(values, values[-1])):
-            yield table.slice(0, cut)
-        held = table.slice(cut).to_batches()
-        rows = table.num_rows - cut
-    if rows:
+        values = batch.column(column).to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if rows + cut >= most and (cut or values[0] != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held, rows, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        rows, last = rows + batch.num_rows, values[-1]
+    if held:
         yield pa.Table.from_batches(held).combine_chunks()
