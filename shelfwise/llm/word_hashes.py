@@ -46,7 +46,7 @@ class _Powers:
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
             inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
-            size = max(n, 5 << 20)
+            size = max(n, (1 << 20) + (1 << 17))
             cls.up = np.cumprod(np.append(np.uint64(1), np.full(size - 1, _MULTIPLIER)), dtype=np.uint64)
             cls.down = np.cumprod(np.append(np.uint64(1), np.full(size - 1, inverse)), dtype=np.uint64)
         return cls.up, cls.down
@@ -66,7 +66,7 @@ class WordRuns:
         inside = ~_separators()[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
-        kept = data[inside].astype(np.int64) + 256 * begins[inside]
+        kept = data[inside] + np.uint16(256) * begins[inside]
         self.letters = kept & 255
         self.starts = np.append(np.flatnonzero(kept >= 256), len(kept))
         text_ends = np.cumsum([len(r) + 1 for r in raw])
