@@ -13,14 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from shelfwise.functions.text import PY_SPACE, strip_space
 
 _CORRUPT = "_corrupt_record"
 
 TEXT_FIELDS = ["item_id", "user_id", "rating", "title", "authors", "year", "lang", "description"]
-_TEXT_SCHEMA = ", ".join(f"{f} STRING" for f in TEXT_FIELDS) + f", {_CORRUPT} STRING"
-_TYPED_SCHEMA = "item_id BIGINT, user_id BIGINT, rating INT"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
@@ -29,12 +28,16 @@ def is_blank(line: Column) -> Column:
     return strip_space(line) == ""
 
 
-def text_fields(line: Column) -> Column:
-    return F.from_json(line, _TEXT_SCHEMA, _JSON_OPTIONS)
+def _struct(types: dict[str, DataType]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def typed_fields(line: Column) -> Column:
-    return F.from_json(line, _TYPED_SCHEMA, _JSON_OPTIONS)
+def text_fields(line: Column, names: list[str] = TEXT_FIELDS) -> Column:
+    return F.from_json(line, _struct(dict.fromkeys([*names, _CORRUPT], StringType())), _JSON_OPTIONS)
+
+
+def typed_fields(line: Column, item_id: str = "item_id", user_id: str = "user_id", rating: str = "rating") -> Column:
+    return F.from_json(line, _struct({item_id: LongType(), user_id: LongType(), rating: IntegerType()}), _JSON_OPTIONS)
 
 
 def is_json_object(line: Column, text: Column) -> Column:
@@ -51,28 +54,29 @@ def item_id_is_quoted(line: Column) -> Column:
     return line.rlike(r'"item_id"\s*:\s*"')
 
 
-def rating_line(line: Column) -> Column:
+def rating_line(line: Column, item_id: str = "item_id", user_id: str = "user_id", rating: str = "rating") -> Column:
     """Struct of the fields of a landed rating line and, when it is invalid, why.
 
     Valid: one JSON object whose item_id is a JSON integer or a string of digits, whose
     rating is a JSON integer (no fraction, exponent or quotes) and whose user_id, when
     present and not null, is a JSON integer. Key order, spacing and extra keys are free.
+    The three names are the keys to read, if the lines call them otherwise.
     """
-    text = text_fields(line)
-    typed = typed_fields(line)
+    text = text_fields(line, [item_id, user_id, rating])
+    typed = typed_fields(line, item_id, user_id, rating)
     obj = is_json_object(line, text)
-    item_ok = typed["item_id"].isNotNull() | text["item_id"].rlike(r"^[0-9]+$")
-    rating_ok = typed["rating"].isNotNull()
-    user_ok = text["user_id"].isNull() | typed["user_id"].isNotNull()
+    item_ok = typed[item_id].isNotNull() | F.coalesce(text[item_id].rlike(r"^[0-9]+\z"), F.lit(False))
+    rating_ok = typed[rating].isNotNull()
+    user_ok = text[user_id].isNull() | typed[user_id].isNotNull()
     reason = (F.when(is_blank(line), F.lit("empty"))
               .when(~obj, F.lit("not_json_object"))
               .when(~item_ok, F.lit("item_id_invalid"))
               .when(~rating_ok, F.lit("rating_invalid"))
               .when(~user_ok, F.lit("user_id_invalid")))
     return F.struct(
-        F.when(obj, text["item_id"]).alias("item_id"),
-        F.when(obj, typed["user_id"]).alias("user_id"),
-        F.when(obj, typed["rating"]).alias("rating"),
+        F.when(obj, text[item_id]).alias("item_id"),
+        F.when(obj, typed[user_id]).alias("user_id"),
+        F.when(obj, typed[rating]).alias("rating"),
         reason.alias("reason"),
     )
 

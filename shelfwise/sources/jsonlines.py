@@ -33,27 +33,14 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
                  F.monotonically_increasing_id().alias("row")).alias("position"))
 
 
-def _renamed(line: F.Column, names: dict[str, str]) -> F.Column:
-    """Rewrite the quoted key names of a line to the reader's own names.
-
-    Rating lines hold only numbers besides their keys, so a plain replacement of the
-    quoted names is enough.
-    """
-    for theirs, ours in names.items():
-        if theirs != ours:
-            line = F.replace(line, F.lit(f'"{theirs}"'), F.lit(f'"{ours}"'))
-    return line
-
-
 def read_ratings(spark: SparkSession, path: str, id_field: str = "item_id",
                  user_field: str = "user_id", rating_field: str = "rating") -> LinesRead:
     """Ratings from JSON Lines files: item_id as text, user_id, integer rating.
 
-    Key names can be given when a file uses other names. Blank lines are skipped; other
+    Key names can be given when a file uses other names; only those keys are read. Blank lines are skipped; other
     lines that are not valid ratings go to `rejected` with a reason.
     """
-    names = {id_field: "item_id", user_field: "user_id", rating_field: "rating"}
-    lines = _text_lines(spark, path).withColumn("p", rating_line(_renamed(F.col("line"), names)))
+    lines = _text_lines(spark, path).withColumn("p", rating_line(F.col("line"), id_field, user_field, rating_field))
     rows = lines.where(F.col("p.reason").isNull()).select(
         F.col("p.item_id").alias("item_id"), F.col("p.user_id").alias("user_id"),
         F.col("p.rating").alias("rating"))

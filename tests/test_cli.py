@@ -34,3 +34,16 @@ def test_a_failed_strict_build_leaves_the_output_alone(spark, data_root, scratch
         main(["build_book_catalog_strict", f"{data_root}/sf0.001", out])
     assert error.value.counts["null_ratings"] > 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_catalog_from_files_then_searched(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{tables_dir}/book_ratings.parquet").select("item_id", "user_id", "rating").write.json(f"{scratch}/ratings")
+    spark.read.parquet(f"{tables_dir}/book_meta.parquet").orderBy("line_no").select("item_id", "title", "authors", "year").write.json(f"{scratch}/meta")
+    assert main(["catalog_from_files", f"{scratch}/ratings", f"{scratch}/meta", f"{scratch}/catalog"]) == 0
+    assert main(["search_catalog", f"{scratch}/catalog", f"{scratch}/found", "--year", "2004", "--author", "JOHN", "--rating-min", "3.6"]) == 0
+    assert main(["search_year_author_min", tables_dir, f"{scratch}/expected"]) == 0
+    found, expected = (sorted(spark.read.parquet(f"{scratch}/{name}").collect()) for name in ("found", "expected"))
+    assert found == expected != []
+    with pytest.raises(SystemExit):
+        main(["search_catalog", f"{scratch}/catalog", f"{scratch}/found"])

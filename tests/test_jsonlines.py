@@ -48,6 +48,17 @@ def test_ratings_read_by_key_with_renamed_fields(spark, scratch):
     assert sorted(r.reason for r in read.rejected.collect()) == ["not_json_object", "rating_invalid"]
 
 
+def test_keys_that_use_our_names_for_other_things(spark, scratch):
+    # Made-up lines: the names of book and user swapped, and a file with a key of ours beside its own.
+    write_lines(f"{scratch}/swapped", "a.jsonl", ['{"user_id": 7, "item_id": 10, "rating": 4}'])
+    swapped = read_ratings(spark, f"{scratch}/swapped", id_field="user_id", user_field="item_id")
+    assert [tuple(r) for r in swapped.rows.collect()] == [("7", 10, 4)]
+    write_lines(f"{scratch}/both", "a.jsonl", ['{"item_id": 99, "book": 7, "user_id": 10, "rating": "good", "stars": 4}', '{"item_id": 99, "rating": 4}'])
+    both = read_ratings(spark, f"{scratch}/both", id_field="book", rating_field="stars")
+    assert [tuple(r) for r in both.rows.collect()] == [("7", 10, 4)]
+    assert [r.reason for r in both.rejected.collect()] == ["item_id_invalid"]
+
+
 def test_catalog_from_files_and_json_round_trip(spark, scratch, data_root):
     d = f"{data_root}/sf0.001"
     ratings = spark.read.parquet(f"{d}/book_ratings.parquet").where("rating IS NOT NULL")
