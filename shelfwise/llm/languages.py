@@ -121,10 +121,16 @@ def held_out(doc_id: str) -> Column:
 def _keep(batches, profiles: dict, size: int, least: float):
     known = Profiles(profiles, size)
     for batch in text_slices(batches):
+        if not known.names:
+            yield batch.filter(pa.array([len(letter_grams(text)) > 0 for text in texts(batch)], pa.bool_()))
+            continue
         found = map(known.nearest, texts(batch))
         yield batch.filter(pa.array([name != UNKNOWN and score >= least for name, score in found], pa.bool_()))
 
 
 def documents_in_known_languages(docs: DataFrame, profiles: dict[str, list[int]], size: int = 400, least: float = 0.1) -> DataFrame:
-    """The rows of `docs`, all columns unchanged, whose text is at least that close to a learned language."""
+    """The rows of `docs`, all columns unchanged, whose text is at least that close to a learned language.
+
+    If no language was learned, all texts with letters stay.
+    """
     return docs.mapInArrow(partial(_keep, profiles=profiles, size=size, least=least), docs.schema)

@@ -3,11 +3,14 @@
 Runs of `window` words are the graph's edges. An edge that occurs again leads to the place
 where it occurs first. Neighbouring repeated edges whose first places follow each other form
 a path without branches; it is compacted into one span, which its source coordinates
-describe. Edges are equal if the 64-bit hashes of their words are.
+describe. Edges are equal if 48 bits of their hashes are, and the 64-bit hash of a run of
+words within them.
 
 To keep the shuffle small, edges travel in groups: neighbouring windows that share their
 smallest inner run of `anchor` words, at one place, form one row. Equal windows have equal
-such runs, so a row whose run occurs nowhere else holds no repeated window.
+such runs, so a row whose run occurs nowhere else holds no repeated window. Of equal groups in
+one slice of documents only the first travels; the others repeat it, so their spans are known.
+Hence a passage that stands in a large share of the documents sends a row per slice.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +32,12 @@ from shelfwise.llm.word_hashes import WordRuns, mix
 #: A word: no blank and none of the control characters from tab to carriage return.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPAN = "doc_id long, version int, begin int, end int, source_doc_id long, source_begin int"
-_EDGES = "anchor long, doc_id long, version int, begin int, edges binary"
+_EDGES = "anchor long, doc_id long, version int, begin int, edges binary, end int, source_doc_id long, source_begin int"
+_WIDTH = 6  # bytes of an edge's hash
 
 
 def _edges(batches, window: int, anchor: int):
-    """Groups of windows, as their hashes."""
+    """Groups of windows, as their hashes, or as spans where an equal group of the slice comes earlier."""
     for batch in text_slices(batches):
         bodies = texts(batch)
         words = WordRuns(bodies)
@@ -45,23 +50,39 @@ def _edges(batches, window: int, anchor: int):
             lower = np.flatnonzero(inner[begin + shift] < smallest)
             place[lower] = begin[lower] + shift
             smallest[lower] = inner[place[lower]]
-        new = np.ones(len(begin), bool)
-        new[1:] = place[1:] != place[:-1]
-        at = np.append(np.flatnonzero(new), len(begin))
-        text = np.searchsorted(words.first, begin[at[:-1]], "right") - 1
-        offsets = pa.array((at * 8).astype(np.int32)).buffers()[1]
+        at = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])), len(begin))
+        count, start = np.diff(at), begin[at[:-1]]
+        text = np.searchsorted(words.first, start, "right") - 1
+        doc = batch.column("doc_id").to_numpy()[text]
+        version = (np.array([zlib.crc32(b.encode()) for b in bodies]) - (1 << 31))[text]
+        start = start - words.first[text]
+
+        order = mix(np.arange(len(begin)) - np.repeat(at[:-1], count))
+        group = mix(np.add.reduceat(edges * (order | np.uint64(1)), at[:-1]) + count.astype(np.uint64))
+        rank = np.lexsort((start, version, doc, group))
+        new = np.append(True, group[rank][1:] != group[rank][:-1])
+        first = np.empty(len(rank), np.int64)
+        first[rank] = rank[np.maximum.accumulate(np.where(new, np.arange(len(rank)), 0))]
+        known = (doc != doc[first]) | (version != version[first]) | (start != start[first])
+        sent = np.repeat(~known, count)
+        ends = np.cumsum(np.where(known, 0, count * _WIDTH))
+        raw = edges[sent].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH]
+        offsets = pa.array(np.append(0, ends).astype(np.int32)).buffers()[1]
+        spread = np.where(known, mix(doc + start), mix(smallest[at[:-1]]))  # spans may go to any task
+        if_known = lambda values, kind: pa.array(values.astype(kind), mask=~known)
         yield pa.RecordBatch.from_arrays([
-            pa.array(mix(smallest[at[:-1]]).view(np.int64)),
-            batch.column("doc_id").take(pa.array(text)),
-            pa.array((np.array([zlib.crc32(b.encode()) for b in bodies]) - (1 << 31)).astype(np.int32)[text]),
-            pa.array((begin[at[:-1]] - words.first[text]).astype(np.int32)),
-            pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, pa.py_buffer(edges.astype("<u8").tobytes())]),
-        ], names=["anchor", "doc_id", "version", "begin", "edges"])
+            pa.array(spread.view(np.int64)), pa.array(doc), pa.array(version.astype(np.int32)), pa.array(start.astype(np.int32)),
+            pa.Array.from_buffers(pa.binary(), len(count), [None, offsets, pa.py_buffer(raw.tobytes())]),
+            if_known(start + count - 1 + window, np.int32), if_known(doc[first], np.int64), if_known(start[first], np.int32),
+        ], names=["anchor", "doc_id", "version", "begin", "edges", "end", "source_doc_id", "source_begin"])
 
 
 def _paths(batches, window: int):
     """Repeated windows with their first places, neighbours joined into paths."""
     for table in whole_groups(batches, "anchor"):
+        known = table["end"].is_valid()
+        yield from table.filter(known).select(["doc_id", "version", "begin", "end", "source_doc_id", "source_begin"]).to_batches()
+        table = table.filter(pc.invert(known))
         anchors = table["anchor"].to_numpy()
         again = np.zeros(len(anchors), bool)
         again[1:] = anchors[1:] == anchors[:-1]
@@ -70,8 +91,11 @@ def _paths(batches, window: int):
         if not table.num_rows:
             continue
         edges = table["edges"].to_pylist()
-        window_hash = np.frombuffer(b"".join(edges), "<u8")
-        count = np.array([len(e) // 8 for e in edges])
+        raw = np.frombuffer(b"".join(edges), np.uint8).reshape(-1, _WIDTH)
+        window_hash = np.zeros((len(raw), 8), np.uint8)
+        window_hash[:, :_WIDTH] = raw
+        window_hash = window_hash.view("<u8").ravel()
+        count = np.array([len(e) // _WIDTH for e in edges])
         row = np.repeat(np.arange(len(count)), count)
         place = table["begin"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         anchor, doc, version = (table[c].to_numpy()[row] for c in ("anchor", "doc_id", "version"))
@@ -129,30 +153,40 @@ def _cut(text: str, spans: list | None) -> tuple[int, int, str, str]:
     return len(words), int(len(words) - stays.sum()), kept, kept
 
 
+def _cut_rows(batches):
+    """Slices of documents, their columns beside the results of `_cut`."""
+    for batch in batches:
+        row = batch.column("row")
+        names = [field.name for field in row.type]
+        flat = pa.RecordBatch.from_arrays([*row.flatten(), batch.column("spans")], names=[*names, "\0spans"])
+        for piece in text_slices([flat]):
+            cut = [_cut(text, spans) for text, spans in zip(texts(piece), piece.column(len(names)).to_pylist())]
+            yield {name: piece.column(i) for i, name in enumerate(names)}, cut
+
+
 def _summaries(batches):
-    for batch in text_slices(batches):
-        cut = [_cut(text, spans) for text, spans in zip(texts(batch), batch.column("_spans").to_pylist())]
+    for columns, cut in _cut_rows(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([c[0] for c in cut], pa.int64()), pa.array([c[1] for c in cut], pa.int64()),
+            [columns["doc_id"], pa.array([c[0] for c in cut], pa.int64()), pa.array([c[1] for c in cut], pa.int64()),
              pa.array([hashlib.sha256(c[2].encode()).hexdigest() for c in cut], pa.string())],
             names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
 def _rewritten(batches):
-    for batch in text_slices(batches):
-        cut = [_cut(text, spans) for text, spans in zip(texts(batch), batch.column("_spans").to_pylist())]
+    for columns, cut in _cut_rows(batches):
         left = pa.array([not n_removed or n_removed < n_words for n_words, n_removed, _, _ in cut], pa.bool_())
-        columns = {name: batch.column(name) for name in batch.schema.names if name not in ("_spans", "_version")}
         columns["text"] = pa.array([text for *_, text in cut], pa.string())
-        if "n_chars" in columns:
+        if "n_chars" in columns and pa.types.is_integer(columns["n_chars"].type):
             columns["n_chars"] = pa.array([len(text) for *_, text in cut], columns["n_chars"].type)
         yield pa.RecordBatch.from_pydict(columns).filter(left)
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    spans = spans.groupBy("doc_id", F.col("version").alias("_version")).agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    version = (F.crc32(F.coalesce("text", F.lit("")).cast("binary")) - (1 << 31)).cast("int")
-    return docs.withColumn("_version", version).join(spans, ["doc_id", "_version"], "left").select(*docs.columns, "_spans")
+    """(row, spans): the rows of `docs` as structs, so that no column names clash, and the spans in each."""
+    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    version = (F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")) - (1 << 31)).cast("int")
+    return rows.join(spans, (F.col("row.doc_id") == F.col("doc_id")) & (version == F.col("version")), "left").select("row", "spans")
 
 
 def removal_summaries(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -165,6 +199,6 @@ def without_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """`docs` without the words in `spans`, and without documents of which nothing is left.
 
     Where words go, the others are joined by one blank; other texts stay as they are (null
-    becomes empty). A column `n_chars` follows the text; all others are unchanged.
+    becomes empty). An integer column `n_chars` follows the text; all others are unchanged.
     """
     return _with_spans(docs, spans).mapInArrow(_rewritten, docs.schema)

@@ -2,16 +2,20 @@
 
 Words are runs of characters other than the blank and the control characters tab to
 carriage return. Two runs of words hash alike exactly when their words are equal (but for
-chance collisions), whatever white space lies between them.
+chance collisions), whatever white space lies between them. Sums of powers modulo 2^64 have
+equal values for some long, regular inputs; so they serve short words and runs of up to a few
+hundred words, and longer words are hashed by BLAKE2.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import cache
 
 import numpy as np
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
+_LONG_WORD = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,8 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @cache
 def _byte_values() -> np.ndarray:
-    """A value for each byte, and another where the byte begins a word."""
-    return mix(np.arange(1, 513, dtype=np.uint64) * _MULTIPLIER)
+    return mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
 
 
 @cache
@@ -55,7 +58,7 @@ class _Powers:
 class WordRuns:
     """The words of several texts, numbered through; `first[i]` is the first word of text i.
 
-    With `fold`, capital letters A to Z count as small ones.
+    `words` holds each word's own hash. With `fold`, capital letters A to Z count as small ones.
     """
 
     def __init__(self, texts: list[str], fold: bool = False):
@@ -66,20 +69,21 @@ class WordRuns:
         inside = ~_separators()[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
-        kept = data[inside] + np.uint16(256) * begins[inside]
-        self.letters = kept & 255
-        self.starts = np.append(np.flatnonzero(kept >= 256), len(kept))
+        letters = data[inside]
+        starts = np.append(np.flatnonzero(begins[inside]), len(letters))
         text_ends = np.cumsum([len(r) + 1 for r in raw])
-        words_before = np.cumsum(begins)
-        self.first = np.append(0, words_before[text_ends - 1]).astype(np.int64)
-        self.n_words = len(self.starts) - 1
-        up, self._down = _Powers.upto(len(kept) + 1)
-        self._sums = np.append(np.uint64(0), np.cumsum(_byte_values()[kept] * up[:len(kept)], dtype=np.uint64))
+        self.first = np.append(0, np.cumsum(begins)[text_ends - 1]).astype(np.int64)
+        self.n_words = len(starts) - 1
+        up, self._down = _Powers.upto(len(letters) + 1)
+        sums = np.append(np.uint64(0), np.cumsum(_byte_values()[letters] * up[:len(letters)], dtype=np.uint64))
+        self.words = mix((sums[starts[1:]] - sums[starts[:-1]]) * self._down[starts[:-1]])
+        for i in np.flatnonzero(np.diff(starts) > _LONG_WORD):
+            self.words[i] = int.from_bytes(hashlib.blake2b(letters[starts[i]:starts[i + 1]], digest_size=8).digest(), "little")
+        self._sums = np.append(np.uint64(0), np.cumsum(self.words * up[:self.n_words], dtype=np.uint64))
 
     def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the runs of words begin[i] to end[i] - 1."""
-        a, b = self.starts[begin], self.starts[end]
-        return mix((self._sums[b] - self._sums[a]) * self._down[a])
+        return mix((self._sums[end] - self._sums[begin]) * self._down[begin])
 
     def runs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all runs of `k` words within one text."""
