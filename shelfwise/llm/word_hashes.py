@@ -58,7 +58,7 @@ class _Powers:
 class WordRuns:
     """The words of several texts, numbered through; `first[i]` is the first word of text i.
 
-    `words` holds each word's own hash. With `fold`, capital letters A to Z count as small ones.
+    `words` holds each word's own hash, and `letters` their bytes, word i from `starts[i]` on. With `fold`, capital letters A to Z count as small ones.
     """
 
     def __init__(self, texts: list[str], fold: bool = False):
@@ -69,8 +69,8 @@ class WordRuns:
         inside = ~_separators()[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
-        letters = data[inside]
-        starts = np.append(np.flatnonzero(begins[inside]), len(letters))
+        self.letters = letters = data[inside]
+        self.starts = starts = np.append(np.flatnonzero(begins[inside]), len(letters))
         text_ends = np.cumsum([len(r) + 1 for r in raw])
         self.first = np.append(0, np.cumsum(begins)[text_ends - 1]).astype(np.int64)
         self.n_words = len(starts) - 1
