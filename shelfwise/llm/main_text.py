@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.batches import text_slices, texts
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>]++)*+)>|<[!?][^<>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
@@ -49,12 +49,29 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 CLUTTER, CONTENT = 0, 1
+KINDS = ("heading", "p", "li", "pre", "blockquote", "table", "tr", "other")
 #: What the words in class, id and role speak for; BOTH is a main tag with words for clutter.
 NO_NAME, CLUTTER_NAME, MAIN_NAME, BOTH = "none", "clutter", "main", "both"
 #: Observations of names in clutter and in content that the model starts from.
 _NAMES_BEFORE = {NO_NAME: (49, 49), CLUTTER_NAME: (50, 1), MAIN_NAME: (1, 50)}
 
 
+#: Observations of elements below clutter and below content that the model starts from, in twentieths.
+_EDGES_BEFORE = {("0", CLUTTER): 18, ("0", CONTENT): 2, ("1", CLUTTER): 4, ("1", CONTENT): 16}
+
+
+def _evidence_before() -> dict[tuple[str, int], int]:
+    """What tells content from clutter before any page has taught it: headings and long texts with few links; in twentieths."""
+    seen = {}
+    for kind in KINDS:
+        for length in range(6):
+            for links in range(4):
+                content = 1 if not length or links > 1 else 40 if kind == "heading" else (2, 20, 40, 60, 60)[length - 1]
+                clutter = 1 if not length else 40 if links > 1 else 2
+                seen[f"{kind} {length} {links}", CONTENT], seen[f"{kind} {length} {links}", CLUTTER] = content, clutter
+    return seen
+
+
 class Element:
     __slots__ = ("tag", "parent", "role", "name", "text", "linked")
 
@@ -114,7 +131,14 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     elements, blocks = [Element("page", -1, None)], []
     stack = [("page", 0, False)]  # tag, element, inside the main part
     pending: list[tuple[int, str]] = []
-    links = 0
+    links, opened = 0, Counter()  # links around this place, and all open elements by tag
+
+    def close(depth):
+        nonlocal links
+        for tag, _, _ in stack[depth:]:
+            opened[tag] -= 1
+            links -= tag == "a"
+        del stack[depth:]
 
     def end_block():
         start = 0
@@ -146,26 +170,28 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         elif tag in ("br", "td", "th"):
             pending.append((stack[-1][1], " "))
         if closing:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
-            if depth and not (tag in INLINE and any(t not in INLINE for t, _, _ in stack[depth + 1:])):
-                links -= sum(t == "a" for t, _, _ in stack[depth:])
-                del stack[depth:]
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
+                if stack[depth][0] == tag:
+                    close(depth)
+                    break
+                if tag in INLINE and stack[depth][0] not in INLINE:
+                    break
             continue
         if tag in EMPTY:
             continue
         ended, holders = _ENDS.get(tag, (set(), set())) if tag in _ENDS else (({"p"}, {"td", "th", "button"}) if tag not in INLINE else (set(), set()))
-        for depth in range(len(stack) - 1, 0, -1) if ended else ():
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ended) else ():
             if stack[depth][0] in holders:
                 break
             if stack[depth][0] in ended:
-                links -= sum(t == "a" for t, _, _ in stack[depth:])
-                del stack[depth:]
+                close(depth)
                 break
         _, parent, in_main = stack[-1]
         role, name = _role(tag, attributes, in_main)
         if elements[parent].role == CLUTTER and (role is None or elements[parent].tag != "form"):
             role = CLUTTER  # what clutter holds is clutter, but a form may hold the whole page
         links += tag == "a"
+        opened[tag] += 1
         if tag in INLINE and role is None and name == NO_NAME:
             stack.append((tag, parent, in_main))
             continue
@@ -179,7 +205,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
 def evidence(element: Element) -> str:
     """What a hidden element shows of itself: its kind, the length of its own text, its share of links."""
-    kind = "heading" if element.tag in HEADINGS else element.tag if element.tag in ("p", "li", "pre", "blockquote", "table", "tr") else "other"
+    kind = "heading" if element.tag in HEADINGS else element.tag if element.tag in KINDS else "other"
     length = sum(element.text >= bound for bound in (1, 25, 80, 200, 500))
     return f"{kind} {length} {int(3 * element.linked / element.text) if element.text else 0}"
 
@@ -203,15 +229,21 @@ def count_page(page: str, counts: Counter) -> None:
 
 
 class ContentModel:
-    """Edge, evidence and name tables from counts, each with some more observations of everything."""
+    """Edge, evidence and name tables from counts, each with some observations to start from.
+
+    So a corpus in which no page names its main part has its texts too.
+    """
 
     def __init__(self, counts: dict[tuple[str, str, int], int]):
-        get = lambda *key: counts.get(key, 0) + 1
+        counts = Counter(counts)
+        counts.update({("edge", *key): n / 20 for key, n in _EDGES_BEFORE.items()})
+        counts.update({("evidence", *key): n / 20 for key, n in _evidence_before().items()})
+        get = lambda *key: counts[key]
         self.edge = [[get("edge", str(a), b) / (get("edge", str(a), 0) + get("edge", str(a), 1)) for b in (0, 1)] for a in (0, 1)]
         seen = {key[1] for key in counts if key[0] == "evidence"}
-        totals = [sum(n for key, n in counts.items() if key[0] == "evidence" and key[2] == label) + len(seen) + 1 for label in (0, 1)]
+        totals = [sum(n for key, n in counts.items() if key[0] == "evidence" and key[2] == label) for label in (0, 1)]
         self.evidence = {e: [get("evidence", e, label) / totals[label] for label in (0, 1)] for e in seen}
-        names = {name: [counts.get(("name", name, label), 0) + before[label] for label in (0, 1)] for name, before in _NAMES_BEFORE.items()}
+        names = {name: [counts["name", name, label] + before[label] for label in (0, 1)] for name, before in _NAMES_BEFORE.items()}
         totals = [sum(n[label] for n in names.values()) for label in (0, 1)]
         self.names = {name: [n[label] / totals[label] for label in (0, 1)] for name, n in names.items()} | {BOTH: [1.0, 1.0]}
 

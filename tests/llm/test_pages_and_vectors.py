@@ -1,11 +1,14 @@
 """Page texts, and vector searches against brute force. All pages and vectors are made up."""
 
+import itertools
+import math
+import time
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwise.llm.main_text import ContentModel, count_page, extract_main_text, fit_content_model
+from shelfwise.llm.main_text import ContentModel, count_page, evidence, extract_main_text, fit_content_model, parse
 from shelfwise.llm.quantised_search import nearest_by_product
 from shelfwise.llm.threshold_search import top_by_threshold
 
@@ -46,6 +49,31 @@ def test_names_of_what_a_page_has_beside_it_do_not_hide_the_main_text():
         assert model.main_text(PAGE % (f"<div {away}><article>", "</article></div>")) == ""
 
 
+def test_pages_without_any_named_part_teach_nothing_but_have_their_texts(spark):
+    bare = PAGE % ("<div>", "</div>")
+    pages = spark.createDataFrame([(i, "u", bare) for i in range(20)], "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(pages, fit_content_model(pages)).collect()} == {TEXT}
+
+
+def test_broken_pages_of_a_megabyte_take_seconds():
+    model, start = ContentModel({}), time.monotonic()
+    for part in ("<a ", "<div>", "<script ", "<! ", "<b><i>", "<p><div></b>", "<a href='x\" ", "<li><ul>"):
+        model.main_text(part * (10 ** 6 // len(part)))
+    assert time.monotonic() - start < 120
+
+
+def test_marginals_equal_an_enumeration():
+    model = ContentModel({})
+    elements, _ = parse("<div>Some text of its own, long enough<p>One more text</p><ul class=menu><li>Short<li>Other</ul></div><table><tr><td>x</table>")
+    own = [[model.evidence[evidence(e)][x] * model.names[e.name][x] for x in (0, 1)] if e.role is None else [float(e.role == x) for x in (0, 1)] for e in elements]
+    own[0] = [1.0, 0.0]
+    total, content = 0.0, np.zeros(len(elements))
+    for labels in itertools.product((0, 1), repeat=len(elements)):
+        weight = math.prod(own[i][x] * (model.edge[labels[elements[i].parent]][x] if i else 1) for i, x in enumerate(labels))
+        total, content = total + weight, content + weight * np.array(labels)
+    assert np.allclose(model.marginals(elements), content / total)
+
+
 def test_searches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 12)).round(2)
