@@ -84,8 +84,8 @@ class PieceTokenizer:
         """Ids of a piece with the blank before it; None if white space follows that blank."""
         if not piece or piece[0].isspace():
             return None
-        # A mark after the letters may join the last one, so such a piece is normalised whole.
-        if (m := _LETTERS_SIGNS.fullmatch(piece)) and m[1].isalpha() and (m[2].isascii() or not _has_mark(m[2])):
+        # A mark after the letters may join the last one, and a letter may end in a mark once it is normalised.
+        if (m := _LETTERS_SIGNS.fullmatch(piece)) and (m[1].isascii() or self._normalize(m[1]).isalpha()) and (m[2].isascii() or not _has_mark(m[2])):
             return self._words[m[1]] + (self._signs[m[2]] if m[2] else b"")
         return self._whole_ids(" " + piece)
 
