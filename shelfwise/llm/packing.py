@@ -25,8 +25,8 @@ from shelfwise.session import shared_dir
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length"]
 
 
-def _pieces(batches, path: str, end_id: int, capacity: int):
-    tokenizer, end = piece_tokenizer(path), end_id.to_bytes(4, "little")
+def _pieces(batches, path: str, end_id: int, capacity: int, remembered: int):
+    tokenizer, end = piece_tokenizer(path, remembered), end_id.to_bytes(4, "little")
     for batch in text_slices(batches):
         encoded = [tokenizer.encode(text) + end for text in texts(batch)]
         rows = []
@@ -40,10 +40,13 @@ def _pieces(batches, path: str, end_id: int, capacity: int):
         yield pa.RecordBatch.from_arrays([*columns, ids], names=[*PIECE_COLUMNS, "ids"])
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """One row per piece, with its token ids; documents over `capacity` tokens are cut into full pieces after a first, maybe shorter one."""
+def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, remembered: int = 400_000) -> DataFrame:
+    """One row per piece, with its token ids; documents over `capacity` tokens are cut into full pieces after a first, maybe shorter one.
+
+    Each task remembers the ids of `remembered` to twice as many words: fewer save memory and cost time.
+    """
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_pieces, path=tokenizer_path, end_id=end_id, capacity=capacity),
+        partial(_pieces, path=tokenizer_path, end_id=end_id, capacity=capacity, remembered=remembered),
         "doc_id long, piece int, start long, length long, ids array<int>")
 
 

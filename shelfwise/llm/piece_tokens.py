@@ -100,14 +100,14 @@ class PieceTokenizer:
         return (self._whole_ids(first) if first else b"") + b"".join(ids)
 
 
-_LOADED: dict[str, PieceTokenizer] = {}
+_LOADED: dict[tuple[str, int], PieceTokenizer] = {}
 
 
-def piece_tokenizer(path: str) -> PieceTokenizer:
+def piece_tokenizer(path: str, remembered: int = 400_000) -> PieceTokenizer:
     """The tokenizer of a file, loaded once per Python worker."""
-    if path not in _LOADED:
-        _LOADED[path] = PieceTokenizer(path)
-    return _LOADED[path]
+    if (path, remembered) not in _LOADED:
+        _LOADED[path, remembered] = PieceTokenizer(path, remembered)
+    return _LOADED[path, remembered]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
