@@ -12,9 +12,10 @@ many splits or files the input has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.jsonlines import meta_line, rating_line
@@ -25,12 +26,17 @@ class LinesRead(NamedTuple):
     rejected: DataFrame
 
 
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
+def _parsed_lines(spark: SparkSession, path: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Every line with its position and what `parse` finds in it, as `p`.
+
+    Exploding the one result keeps Spark from parsing again for each field and filter that uses it.
+    """
+    lines = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.struct(F.col("_metadata.file_path").alias("file"),
                  F.col("_metadata.file_block_start").alias("block"),
                  F.monotonically_increasing_id().alias("row")).alias("position"))
+    return lines.select("line", "position", F.explode(F.array(parse(F.col("line")))).alias("p"))
 
 
 def read_ratings(spark: SparkSession, path: str, id_field: str = "item_id",
@@ -40,7 +46,7 @@ def read_ratings(spark: SparkSession, path: str, id_field: str = "item_id",
     Key names can be given when a file uses other names; only those keys are read. Blank lines are skipped; other
     lines that are not valid ratings go to `rejected` with a reason.
     """
-    lines = _text_lines(spark, path).withColumn("p", rating_line(F.col("line"), id_field, user_field, rating_field))
+    lines = _parsed_lines(spark, path, lambda line: rating_line(line, id_field, user_field, rating_field))
     rows = lines.where(F.col("p.reason").isNull()).select(
         F.col("p.item_id").alias("item_id"), F.col("p.user_id").alias("user_id"),
         F.col("p.rating").alias("rating"))
@@ -54,7 +60,7 @@ def read_metadata(spark: SparkSession, path: str) -> LinesRead:
 
     Use `catalog.latest_meta(rows, order_col="position")` for the current line per book.
     """
-    lines = _text_lines(spark, path).withColumn("p", meta_line(F.col("line")))
+    lines = _parsed_lines(spark, path, meta_line)
     rows = lines.where("p.valid").select(
         *[F.col(f"p.{c}").alias(c) for c in ["item_id", "title", "authors", "year", "lang", "description"]],
         "position")

@@ -123,3 +123,11 @@ def test_a_line_holds_one_object(spark):
     got = {r.line: (r.reason, r.valid) for r in lines.select(
         "line", rating_line(F.col("line"))["reason"].alias("reason"), meta_line(F.col("line"))["valid"].alias("valid")).collect()}
     assert got == {good: (None, True), inside: (None, True)} | {line: ("not_json_object", False) for line in bad}
+
+
+def test_each_line_is_parsed_once_per_schema(spark, scratch):
+    from shelfwise.sources.jsonlines import read_ratings
+    spark.createDataFrame([('{"item_id": 1, "user_id": 2, "rating": 3}',)], "value string").write.text(f"{scratch}/lines")
+    rows = read_ratings(spark, f"{scratch}/lines").rows
+    assert [tuple(r) for r in rows.collect()] == [("1", 2, 3)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
