@@ -65,3 +65,20 @@ def test_crowds_near_the_limit_keep_their_links(spark):
     for i, j in zip(a[near], b[near]):
         roots[root(j)] = root(i)
     assert all(root(i) == root(g) for i, g in group.items())
+
+
+def test_links_behind_closer_strangers_are_found(spark):
+    rng = random.Random(4)
+    texts = crowd(rng, 240, 300, [3, 5, 6, 7])
+    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    group = {r.doc_id: r.group_id for r in rows}
+    signs = signatures(texts, 5, 125)
+    a, b = np.triu_indices(len(texts), 1)
+    equal = np.concatenate([signs[x] == signs[y] for x, y in zip(np.array_split(a, 20), np.array_split(b, 20))])
+    met = equal.reshape(-1, 25, 5).all(axis=2).any(axis=1) & (equal.mean(axis=1) >= 0.7)
+    a, b = a[met], b[met]
+    near = np.concatenate([similarities([texts[i] for i in x], [texts[i] for i in y], 5) >= 0.8
+                           for x, y in zip(np.array_split(a, 60), np.array_split(b, 60))])
+    apart = [(i, j) for i, j in zip(a[near].tolist(), b[near].tolist()) if group[i] != group[j]]
+    print(f"pairs {near.sum()} of {len(near)}, apart {len(apart)}")
+    assert near.sum() > 100 and not apart
