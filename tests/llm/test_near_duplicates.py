@@ -6,7 +6,7 @@ from math import log
 
 import numpy as np
 
-from shelfwise.llm.near_duplicates import near_duplicate_groups, similarities
+from shelfwise.llm.near_duplicates import first_of_each_group, near_duplicate_groups, similarities
 from shelfwise.llm.prob_minhash import signatures
 
 
@@ -70,8 +70,9 @@ def test_crowds_near_the_limit_keep_their_links(spark):
 def test_links_behind_closer_strangers_are_found(spark):
     rng = random.Random(4)
     texts = crowd(rng, 240, 300, [3, 5, 6, 7])
-    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
-    group = {r.doc_id: r.group_id for r in rows}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    groups = near_duplicate_groups(docs)
+    group = {r.doc_id: r.group_id for r in groups.collect()}
     signs = signatures(texts, 5, 125)
     a, b = np.triu_indices(len(texts), 1)
     equal = np.concatenate([signs[x] == signs[y] for x, y in zip(np.array_split(a, 20), np.array_split(b, 20))])
@@ -82,3 +83,9 @@ def test_links_behind_closer_strangers_are_found(spark):
     apart = [(i, j) for i, j in zip(a[near].tolist(), b[near].tolist()) if group[i] != group[j]]
     print(f"pairs {near.sum()} of {len(near)}, apart {len(apart)}")
     assert near.sum() > 100 and not apart
+
+    linked = list(range(len(texts)))  # the smallest text that each is linked to
+    for _ in texts:
+        for i, j in zip(a[near].tolist(), b[near].tolist()):
+            linked[i] = linked[j] = min(linked[i], linked[j])
+    assert first_of_each_group(docs, groups).count() <= len(set(linked))
