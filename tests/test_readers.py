@@ -49,6 +49,23 @@ def test_alerts_only_for_books_new_to_a_reader(spark):
     assert sorted(rows_of(alerts.newly_found_books(requests, users, before, after))) == [(7, "d", None, 2.0, 2), (8, "a", "A", 4.1, 1)]
 
 
+def test_alerts_match_each_changed_book_once(spark, monkeypatch):
+    at = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, at, at, None, None, "4", None), (2, at, at, "2004", None, None, None)],
+        "request_id long, asked_at timestamp, logged_at timestamp, year string, author string, rating_min string, rating_max string")
+    users = spark.createDataFrame([(1, 7), (2, 8)], "request_id long, user_id long")
+    schema = "item_id string, avg_rating double, n_ratings long, title string, authors string, year int"
+    before = spark.createDataFrame([(str(i), 3.0 + i / 10, 1, "T", "a", 2004) for i in range(20)], schema)
+    after = spark.createDataFrame([(str(i), 3.1 + i / 10, 2, "T", "a", 2004) for i in range(20)], schema)
+    offered = []
+    match = alerts.param_matches
+    monkeypatch.setattr(alerts, "param_matches", lambda sets, books, columns: offered.append(books.count()) or match(sets, books, columns))
+    # Book 9 rose from 3.9 to 4.0; the search by year had found all of them before.
+    assert rows_of(alerts.newly_found_books(requests, users, before, after)) == [(7, "9", "T", 4.0, 1)]
+    assert offered == [20]
+
+
 def test_no_alert_is_sent_twice(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.001"
     first = rows_of(reader_jobs.search_alerts(spark, tables_dir, scratch))
